@@ -55,51 +55,51 @@ def sequence_context(
     w = Window.partitionBy(*part).orderBy(*order_cols)
     ord_key = F.struct(*order_cols)
 
-    out = df.withColumn("_rn", F.row_number().over(w))
+    out = df.withColumn("__qrn", F.row_number().over(w))
     for c in previous:
-        out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
+        out = out.withColumn(f"__qlag_{c}", F.lag(c).over(w))
     for c in following:
-        out = out.withColumn(f"_lead_{c}", F.lead(c).over(w))
+        out = out.withColumn(f"__qlead_{c}", F.lead(c).over(w))
     for c in running:
         out = out.withColumn(
-            f"_cum_{c}",
+            f"__qcum_{c}",
             F.sum(F.coalesce(F.col(c), F.lit(0))).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             ),
         )
 
-    summary_aggs = [F.count(F.lit(1)).alias("_n")]
-    summary_aggs += [F.max_by(F.col(c), ord_key).alias(f"_last_{c}") for c in previous]
-    summary_aggs += [F.min_by(F.col(c), ord_key).alias(f"_first_{c}") for c in following]
-    summary_aggs += [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_tot_{c}") for c in running]
+    summary_aggs = [F.count(F.lit(1)).alias("__qn")]
+    summary_aggs += [F.max_by(F.col(c), ord_key).alias(f"__qlast_{c}") for c in previous]
+    summary_aggs += [F.min_by(F.col(c), ord_key).alias(f"__qfirst_{c}") for c in following]
+    summary_aggs += [F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"__qtot_{c}") for c in running]
     summary = df.groupBy(*part).agg(*summary_aggs)
 
     wb = Window.partitionBy(*keys).orderBy(bucket)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
-    fields = [*part, "_n"]
+    fields = [*part, "__qn"]
     if position:
-        fields.append(F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    fields += [F.lag(f"_last_{c}").over(wb).alias(f"_prev_{c}") for c in previous]
-    fields += [F.lead(f"_first_{c}").over(wb).alias(f"_next_{c}") for c in following]
+        fields.append(F.coalesce(F.sum("__qn").over(before), F.lit(0)).alias("__qoffset"))
+    fields += [F.lag(f"__qlast_{c}").over(wb).alias(f"__qprev_{c}") for c in previous]
+    fields += [F.lead(f"__qfirst_{c}").over(wb).alias(f"__qnext_{c}") for c in following]
     fields += [
-        F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_cumoff_{c}") for c in running
+        F.coalesce(F.sum(f"__qtot_{c}").over(before), F.lit(0)).alias(f"__qcumoff_{c}") for c in running
     ]
     summary = summary.select(*fields)
 
     joined = out.join(summary, part)
     adds: dict[str, Column] = {}
     if position:
-        adds[position] = (F.col("_rn") - 1 + F.col("_offset")).cast("long")
+        adds[position] = (F.col("__qrn") - 1 + F.col("__qoffset")).cast("long")
     for c, name in previous.items():
-        adds[name] = F.when(F.col("_rn") == 1, F.col(f"_prev_{c}")).otherwise(F.col(f"_lag_{c}"))
+        adds[name] = F.when(F.col("__qrn") == 1, F.col(f"__qprev_{c}")).otherwise(F.col(f"__qlag_{c}"))
     for c, name in following.items():
-        adds[name] = F.when(F.col("_rn") == F.col("_n"), F.col(f"_next_{c}")).otherwise(
-            F.col(f"_lead_{c}")
+        adds[name] = F.when(F.col("__qrn") == F.col("__qn"), F.col(f"__qnext_{c}")).otherwise(
+            F.col(f"__qlead_{c}")
         )
     for c, name in running.items():
-        adds[name] = F.col(f"_cum_{c}") + F.col(f"_cumoff_{c}")
+        adds[name] = F.col(f"__qcum_{c}") + F.col(f"__qcumoff_{c}")
     joined = joined.withColumns(adds)
-    return joined.drop(*[c for c in joined.columns if c.startswith("_")])
+    return joined.drop(*[c for c in joined.columns if c.startswith("__q")])
 
 
 def day_bucket(ts: str) -> Column:
@@ -110,3 +110,67 @@ def day_bucket(ts: str) -> Column:
 def hour_bucket(ts: str) -> Column:
     """Order-consistent bucket for 100 Hz readings: the clock hour."""
     return floor_seconds(ts, 3600)
+
+
+def segment_ids(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: str,
+    value: str,
+    starts,
+    name: str = "segment_id",
+) -> DataFrame:
+    """Number segments of a sequence: ``name`` grows by one at every row where
+    ``starts(current, previous)`` is true (``previous`` is NULL on the first row).
+
+    One window pass inside ``(keys, bucket)`` computes local starts; a summary
+    table of one row per bucket carries each bucket's first and last value so
+    the start at a bucket boundary and the count of starts in earlier buckets
+    are added without ever ordering a whole key in one task.
+    """
+    keys = list(keys)
+    part = keys + [bucket]
+    order_cols = _cols(order)
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    ord_key = F.struct(*order_cols)
+    v = F.col(value)
+
+    local = df.withColumn("__qrn", F.row_number().over(w)).withColumn("__qlag", F.lag(value).over(w))
+    flag = F.when(F.col("__qrn") > 1, F.coalesce(starts(v, F.col("__qlag")), F.lit(False))).otherwise(F.lit(False))
+    local = local.withColumn("__qflag", flag.cast("long")).withColumn(
+        "__qcum", F.sum("__qflag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    summary = local.groupBy(*part).agg(
+        F.min_by(v, ord_key).alias("__qfirst_v"),
+        F.max_by(v, ord_key).alias("__qlast_v"),
+        F.sum("__qflag").alias("__qinternal"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(bucket)
+    summary = summary.withColumn("__qprev_last", F.lag("__qlast_v").over(wb)).withColumn(
+        "__qboundary", F.coalesce(starts(F.col("__qfirst_v"), F.col("__qprev_last")), F.lit(False)).cast("long")
+    )
+    summary = summary.select(
+        *part,
+        "__qboundary",
+        F.coalesce(
+            F.sum(F.col("__qinternal") + F.col("__qboundary")).over(
+                wb.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("__qoffset"),
+    )
+    out = local.join(summary, part).withColumn(
+        name, F.col("__qoffset") + F.col("__qboundary") + F.col("__qcum")
+    )
+    return out.drop(*[c for c in out.columns if c.startswith("__q")])
+
+
+def value_changes(cur, prev):
+    """W-style change rule: both states known and different (a NULL never starts a run)."""
+    return cur.isNotNull() & prev.isNotNull() & (cur != prev)
+
+
+def flag_starts(cur, prev):
+    """Start of a run of true flags: the current row is true and the previous is not."""
+    return F.coalesce(cur, F.lit(False)) & ~F.coalesce(prev, F.lit(False))
