@@ -122,7 +122,7 @@ def tag_nights(epochs: DataFrame, nights: DataFrame) -> DataFrame:
     is formed.  ``epochs`` must be unique on (subject_id, epoch_ts).
     """
     hour_us = 3600
-    n = nights.select(
+    n = nights.where(F.col("lights_on") > F.col("lights_off")).select(
         "subject_id",
         "lights_off",
         "lights_on",
@@ -133,7 +133,7 @@ def tag_nights(epochs: DataFrame, nights: DataFrame) -> DataFrame:
                 F.make_dt_interval(F.lit(0), F.lit(1)),
             )
         ).alias("_hour"),
-    ).where(F.col("lights_on") > F.col("lights_off"))
+    )
     keys = epochs.select("subject_id", "epoch_ts").withColumn("_hour", floor_seconds("epoch_ts", hour_us))
     hit = (
         keys.join(n, ["subject_id", "_hour"])
