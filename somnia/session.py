@@ -40,3 +40,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/somnia-{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the configured shared checkpoint folder the SparkContext's checkpoint dir."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
+def materialize(df, spark: SparkSession | None = None):
+    """Checkpoint a DataFrame into the shared checkpoint folder, cutting its lineage.
+
+    Used before a table is read many times (for example by each fit of a
+    cross-validation); a lost executor then re-reads the checkpoint instead
+    of recomputing the whole plan.
+    """
+    ensure_checkpoint_dir(spark or df.sparkSession)
+    return df.checkpoint(eager=True)
