@@ -11,7 +11,7 @@ from somnia.operators import evaluation as ev
 from somnia.operators.sleep import stack_sources
 from somnia.plans import inputs
 from somnia.sources.diary import subject_from_participant
-from somnia.sources.predictions import current_predictions, held_out_subjects, is_cv_file
+from somnia.sources.predictions import current_predictions, is_cv_file
 from somnia.tables import read_table
 
 SCORERS = {"model": "pred", "biobank": "biobank_sleep", "aws": "aws_sleep"}
@@ -147,11 +147,17 @@ def label_prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
-    """Model quality on held-out subjects (no out-of-fold file): macro scores, kappa, coverage."""
+    """Model quality on held-out subjects: macro scores, kappa, specificity and coverage.
+
+    Held-out subjects are the lab-labelled subjects with no row in any
+    out-of-fold file; a held-out subject without any prediction counts fully
+    as unmatched.
+    """
     preds = inputs.predictions(spark, folder)
-    held = held_out_subjects(preds)
+    in_cv = preds.where(is_cv_file()).select("subject_id").distinct()
+    labels = inputs.psg_labels(spark, folder).join(in_cv, "subject_id", "left_anti")
+    held = labels.select("subject_id").distinct()
     ordinary = current_predictions(preds.where(~is_cv_file()).join(held, "subject_id", "left_semi"))
-    labels = inputs.psg_labels(spark, folder).join(held, "subject_id", "left_semi")
     rows = labels.join(ordinary.select("subject_id", "epoch_ts", "pred"), ["subject_id", "epoch_ts"], "left")
     counts = rows.agg(
         F.count(F.lit(1)).alias("n_labels"),
@@ -162,7 +168,9 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if((F.col("psg_sleep") == 0) & (F.col("pred") == 0)).alias("tn"),
     ).withColumn("n", F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
     s = ev.summary_values(counts)
-    pct = lambda c: F.bround(F.col(c) * 100.0, 2)
+    def pct(c: str) -> F.Column:
+        return F.bround(F.col(c) * 100.0, 2)
+
     return s.select(
         "n_labels",
         F.when(F.col("n_labels") > 0, 100.0 * F.col("n_unmatched") / F.col("n_labels")).cast("double").alias("unmatched_pct"),

@@ -44,4 +44,9 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    """Statements that specify a job; names starting with ``_`` are shared fragments only."""
+    return sorted(
+        p.name[:-4]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
