@@ -26,14 +26,20 @@ def create_session(app_name: str = "somnia", master: str | None = None, conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder.
 
-    Jobs write intermediate tables and streaming state only below this
-    folder, never to machine-local temporary space.
+    This is ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir);
+    when neither is set, the streaming checkpoint location, and failing that
+    a ``_checkpoints`` folder in the SQL warehouse, which a cluster keeps on
+    shared storage.  Jobs write intermediate tables and streaming state only
+    below this folder, never to machine-local temporary space.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    )
     return root.rstrip("/")
 
 
