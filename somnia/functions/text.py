@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +11,16 @@ def _col(c: Column | str) -> Column:
 
 
 def text_between(c: Column | str, prefix: str, suffix: str) -> Column:
-    """Text between the first ``prefix`` and the next ``suffix``; NULL when absent."""
-    pattern = re.escape(prefix) + "(.*?)" + re.escape(suffix)
-    return F.nullif(F.regexp_extract(_col(c), pattern, 1), F.lit(""))
+    """Text between the first ``prefix`` and the next ``suffix``; NULL when absent or empty.
+
+    Plain ``instr`` / ``substring`` arithmetic: it runs inside generated code
+    without a regular-expression engine per row.
+    """
+    s = _col(c)
+    start = F.instr(s, prefix)
+    rest = F.substring(s, start + F.lit(len(prefix)), F.lit(1 << 30))
+    end = F.instr(rest, suffix)
+    return F.when((start > 0) & (end > 1), F.substring(rest, F.lit(1), end - F.lit(1)))
 
 
 def strip_whitespace(c: Column | str) -> Column:

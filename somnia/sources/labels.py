@@ -105,19 +105,21 @@ def parse_aws_labels(minutes: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["subject_id", "minute_ts"])
 
 
-BASELINE_WALL = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6})"
-BASELINE_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}([+-])(\d{2})(\d{2})"
+# Baseline time text: a 26-character wall-clock time, then an optional signed +hhmm offset
+# and a zone name, e.g. "2022-05-24 19:14:24.933000+0100 [Europe/London]".
+BASELINE_WALL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}"
+BASELINE_OFFSET = r"^[+-]\d{4}$"
+WALL_LENGTH = 26
 
 
 def baseline_times(scores: DataFrame) -> DataFrame:
     """Baseline rows with subject, wall-clock time, UTC time and the 0/1 score."""
-    wall = F.to_timestamp_ntz(
-        F.regexp_extract("time", BASELINE_WALL, 1), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")
-    )
-    sign = F.when(F.regexp_extract("time", BASELINE_OFFSET, 1) == "-", F.lit(-1)).otherwise(1)
-    hh = F.regexp_extract("time", BASELINE_OFFSET, 2).cast("int")
-    mm = F.regexp_extract("time", BASELINE_OFFSET, 3).cast("int")
-    offset_s = sign * (hh * 3600 + mm * 60)
+    wall = F.to_timestamp_ntz(F.substring("time", 1, WALL_LENGTH), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    offset = F.substring("time", WALL_LENGTH + 1, 5)
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    hh = F.substring(offset, 2, 2).cast("int")
+    mm = F.substring(offset, 4, 2).cast("int")
+    offset_s = F.when(offset.rlike(BASELINE_OFFSET), sign * (hh * 3600 + mm * 60))
     return scores.where(F.col("time").rlike(BASELINE_WALL)).select(
         text_between("file_name", BASELINE_PREFIX, BASELINE_SUFFIX).alias("subject_id"),
         wall.alias("wall_ts"),
