@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``: its last character as a one-character class.
+
+    The file stream source expands globs and then lists what matched, so the
+    same pattern streams a single Parquet file or every file below a folder.
+    """
+    p = path.rstrip("/")
+    return f"{p[:-1]}[{p[-1]}]"
 
 
 def read_parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a Parquet table: a folder is watched for new files; a single file is read
-    through its parent folder with a file-name filter."""
-    schema = spark.read.parquet(path).schema
+    """Stream a Parquet table stored as one file or as a flat folder watched for new files.
+
+    Files are matched by path, so sub-folder names are not turned into
+    partition columns; landing folders for streams hold plain files.
+    """
+    schema = spark.read.parquet(exact_glob(path)).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_directory(spark, path):
-        return reader.parquet(path)
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(parent)
+    return reader.parquet(exact_glob(path))
