@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds, from_micros, to_micros
+from somnia.operators.joins import bounded_broadcast
 from somnia.operators.ordered import hour_bucket, sequence_context
 
 SAMPLE_HZ = 100
@@ -29,7 +30,7 @@ def trimmed_samples(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) ->
     """
     s = samples.withColumn("_hb", hour_bucket("time"))
     pos = sequence_context(s, ["file_name"], ["time"], "_hb", position="file_pos")
-    counts = samples.groupBy("file_name").agg(F.count(F.lit(1)).alias("_file_rows"))
+    counts = bounded_broadcast(samples.groupBy("file_name").agg(F.count(F.lit(1)).alias("_file_rows")))
     kept = pos.join(counts, "file_name").where(
         F.col("file_pos") < F.col("_file_rows") - F.pmod(F.col("_file_rows"), F.lit(rows_per_epoch))
     )
@@ -100,7 +101,7 @@ def convert_to_epochs(
     stats = e.groupBy("subject_id").agg(
         *[F.avg(c).alias(f"_m_{c}") for c in CHANNELS], *[F.stddev_samp(c).alias(f"_s_{c}") for c in CHANNELS]
     )
-    z = e.join(stats, "subject_id").select(
+    z = e.join(bounded_broadcast(stats), "subject_id").select(
         "subject_id",
         "epoch_id",
         "time",

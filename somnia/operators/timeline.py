@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from somnia.functions.labels import DEFAULT_THRESHOLD
 from somnia.functions.time import floor_seconds, floor_to_minute, noon_date
+from somnia.operators.joins import bounded_broadcast
 from somnia.operators.ordered import day_bucket, sequence_context
 from somnia.sources.predictions import current_predictions
 
@@ -42,8 +43,10 @@ def participation_grid(participation: DataFrame, epoch_seconds: int = EPOCH_SECO
     grid = ticks.groupBy("subject_id", "epoch_ts").agg(
         F.max(F.struct("period_start", "period_end")).alias("p")
     )
-    first_day = grid.groupBy("subject_id").agg(F.min(noon_date("epoch_ts")).alias("_first_day"))
-    return grid.join(first_day, "subject_id").select(
+    # Every period's first tick is its start, so the subject's first noon-day
+    # comes from the period table (one row per period) rather than the grid.
+    first_day = periods.groupBy("subject_id").agg(F.min(noon_date("start_timestamp")).alias("_first_day"))
+    return grid.join(bounded_broadcast(first_day), "subject_id").select(
         "subject_id",
         "epoch_ts",
         F.col("p.period_start").alias("period_start"),
