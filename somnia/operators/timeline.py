@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.labels import DEFAULT_THRESHOLD
-from somnia.functions.time import floor_seconds, floor_to_minute, noon_date
+from somnia.functions.time import floor_seconds, floor_to_minute, from_micros, noon_date, to_micros
 from somnia.operators.joins import bounded_broadcast
 from somnia.operators.ordered import day_bucket, sequence_context
 from somnia.sources.predictions import current_predictions
@@ -15,6 +15,13 @@ EPOCH_SECONDS = 30
 LAB_DAY_HOURS = 24
 
 
+def valid_periods(participation: DataFrame) -> DataFrame:
+    """Enrolment periods that give epochs: end known and not before the start."""
+    return participation.where(
+        F.col("end_timestamp").isNotNull() & (F.col("start_timestamp") <= F.col("end_timestamp"))
+    )
+
+
 def participation_grid(participation: DataFrame, epoch_seconds: int = EPOCH_SECONDS) -> DataFrame:
     """Every ``start + k * epoch`` up to ``end`` inclusive of each enrolment period.
 
@@ -25,9 +32,7 @@ def participation_grid(participation: DataFrame, epoch_seconds: int = EPOCH_SECO
     The grid is generated where the period row lives (no shuffle) and then
     de-duplicated on the well-spread key (subject, epoch).
     """
-    periods = participation.where(
-        F.col("end_timestamp").isNotNull() & (F.col("start_timestamp") <= F.col("end_timestamp"))
-    )
+    periods = valid_periods(participation)
     ticks = periods.select(
         "subject_id",
         F.col("start_timestamp").alias("period_start"),
@@ -58,6 +63,34 @@ def participation_grid(participation: DataFrame, epoch_seconds: int = EPOCH_SECO
     )
 
 
+def epoch_phases(participation: DataFrame, epoch_seconds: int = EPOCH_SECONDS) -> DataFrame:
+    """Distinct (subject, phase) of the enrolment grids: each period's start modulo the epoch length.
+
+    Every grid epoch of a period shares its period's phase.
+    """
+    return participation.select(
+        "subject_id", F.pmod(to_micros("start_timestamp"), F.lit(epoch_seconds * 1_000_000)).alias("_phase")
+    ).distinct()
+
+
+def minutes_to_epochs(minutes: DataFrame, phases: DataFrame, epoch_seconds: int = EPOCH_SECONDS) -> DataFrame:
+    """Minute-keyed rows re-keyed by the grid epochs that fall in each minute.
+
+    An epoch with phase p lies in minute m exactly when it is m + p or
+    m + p + 30 s, so each minute row becomes two epoch rows per phase of its
+    subject.  Rows whose minute is not on a whole minute cannot contain an
+    epoch's floor and are left out.
+    """
+    step = epoch_seconds * 1_000_000
+    m = to_micros("minute_ts")
+    on_minute = minutes.where(F.pmod(m, F.lit(60 * 1_000_000)) == 0)
+    return on_minute.join(bounded_broadcast(phases), "subject_id").select(
+        "subject_id",
+        F.explode(F.array(m + F.col("_phase"), m + F.col("_phase") + F.lit(step))).alias("_us"),
+        *[c for c in minutes.columns if c not in ("subject_id", "minute_ts")],
+    ).withColumn("epoch_ts", from_micros("_us")).drop("_us")
+
+
 def merge_scorer_timeline(
     grid: DataFrame,
     predictions: DataFrame,
@@ -65,33 +98,32 @@ def merge_scorer_timeline(
     psg: DataFrame,
     aws: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
+    phases: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join every scorer onto the grid.
 
     ``predictions`` are raw model rows (reduced to one current score per
     epoch, out-of-fold winning); ``baseline`` and ``psg`` are keyed by
-    (subject, epoch_ts); ``aws`` by (subject, minute_ts) and joined on the
-    epoch floored to the minute.  The three epoch-keyed joins share one
-    partitioning of the grid, so they run as co-partitioned merge joins.
+    (subject, epoch_ts); ``aws`` by (subject, minute_ts) and matched on the
+    epoch floored to the minute.  The actigraphy minutes are re-keyed by the
+    epochs they contain (see :func:`minutes_to_epochs`, with ``phases`` from
+    :func:`epoch_phases`, or taken from the grid when not given), so all four
+    joins are on (subject, epoch) and share one partitioning of the grid.
     """
     model = current_predictions(predictions, threshold).select(
         "subject_id", "epoch_ts", "pred", F.col("is_cv").alias("is_cv_prediction")
     )
-    g = grid.withColumn("epoch_ts_minutes", floor_to_minute("epoch_ts"))
+    if phases is None:
+        phases = grid.select(
+            "subject_id", F.pmod(to_micros("epoch_ts"), F.lit(EPOCH_SECONDS * 1_000_000)).alias("_phase")
+        ).distinct()
+    aws_epochs = minutes_to_epochs(aws.select("subject_id", "minute_ts", "aws_sleep", "aws_interval_status"), phases)
     out = (
-        g.join(model, ["subject_id", "epoch_ts"], "left")
+        grid.withColumn("epoch_ts_minutes", floor_to_minute("epoch_ts"))
+        .join(model, ["subject_id", "epoch_ts"], "left")
         .join(baseline.select("subject_id", "epoch_ts", "biobank_sleep"), ["subject_id", "epoch_ts"], "left")
         .join(psg.select("subject_id", "epoch_ts", "psg_sleep"), ["subject_id", "epoch_ts"], "left")
-        .join(
-            aws.select(
-                "subject_id",
-                F.col("minute_ts").alias("epoch_ts_minutes"),
-                "aws_sleep",
-                "aws_interval_status",
-            ),
-            ["subject_id", "epoch_ts_minutes"],
-            "left",
-        )
+        .join(aws_epochs, ["subject_id", "epoch_ts"], "left")
     )
     return out.withColumn("is_cv_prediction", F.coalesce("is_cv_prediction", F.lit(False)))
 

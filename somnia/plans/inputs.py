@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnia.operators.timeline import merge_scorer_timeline, participation_grid, tag_nights
+from somnia.operators.timeline import epoch_phases, merge_scorer_timeline, participation_grid, tag_nights, valid_periods
 from somnia.sources import diary as diary_src
 from somnia.sources import labels
 from somnia.tables import read_table
@@ -47,6 +47,7 @@ def timeline(spark: SparkSession, folder: str, epochs: DataFrame | None = None)
         baseline_wall(spark, folder),
         psg_labels(spark, folder),
         aws_labels(spark, folder),
+        phases=epoch_phases(valid_periods(read_table(spark, folder, "participation"))),
     )
 
 

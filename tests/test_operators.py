@@ -389,3 +389,29 @@ def test_roc_auc_counts_ties_as_half(spark):
     r = ev.roc_auc(pairs, ["g"]).collect()[0]
     # Pairs (pos, neg): (0.9, 0.4) win, (0.9, 0.1) win, (0.4, 0.4) tie, (0.4, 0.1) win.
     assert r["auc"] == pytest.approx(3.5 / 4)
+
+
+def test_actigraphy_minutes_reach_epochs_of_any_phase(spark):
+    from somnia.operators.timeline import epoch_phases, merge_scorer_timeline
+
+    start = dt.datetime(2022, 3, 1, 22, 0, 10)
+    part = spark.createDataFrame(
+        [("P0000001", start, start + dt.timedelta(minutes=2))],
+        "subject_id string, start_timestamp timestamp_ntz, end_timestamp timestamp_ntz",
+    )
+    grid = participation_grid(part)
+    none = spark.createDataFrame([], "subject_id string, epoch_ts timestamp_ntz, file_name string, score double")
+    base = spark.createDataFrame([], "subject_id string, epoch_ts timestamp_ntz, biobank_sleep int")
+    psg = spark.createDataFrame([], "subject_id string, epoch_ts timestamp_ntz, psg_sleep int")
+    aws = spark.createDataFrame(
+        [
+            ("P0000001", dt.datetime(2022, 3, 1, 22, 0, 0), 1, 1),
+            ("P0000001", dt.datetime(2022, 3, 1, 22, 1, 0), 0, 0),
+            ("P0000001", dt.datetime(2022, 3, 1, 22, 2, 30), 1, 1),
+        ],
+        "subject_id string, minute_ts timestamp_ntz, aws_sleep int, aws_interval_status int",
+    )
+    for phases in (None, epoch_phases(part)):
+        t = merge_scorer_timeline(grid, none, base, psg, aws, phases=phases)
+        got = [(r["epoch_ts"].second, r["epoch_ts"].minute, r["aws_sleep"]) for r in t.orderBy("epoch_ts").collect()]
+        assert got == [(10, 0, 1), (40, 0, 1), (10, 1, 0), (40, 1, 0), (10, 2, None)]
