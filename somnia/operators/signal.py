@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds, from_micros, to_micros
@@ -22,35 +22,68 @@ def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def trimmed_samples(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
-    """Drop each file's last ``rows mod rows_per_epoch`` readings (by time).
+def bucket_offsets(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> tuple[DataFrame, DataFrame]:
+    """Per-(file, hour) and per-(subject, hour) offsets for row-count epoching.
 
-    Positions inside a file come from hour buckets plus per-bucket offsets,
-    so a long file is never ordered in a single task.
+    Built from one count per (subject, file, clock hour), a table far smaller
+    than the readings: for each file and hour, the file's readings in earlier
+    hours and the number it keeps after trimming (its first
+    ``rows - rows mod rows_per_epoch`` readings by time); for each subject and
+    hour, the kept readings of that subject in earlier hours.
     """
-    s = samples.withColumn("_hb", hour_bucket("time"))
-    pos = sequence_context(s, ["file_name"], ["time"], "_hb", position="file_pos")
-    counts = bounded_broadcast(samples.groupBy("file_name").agg(F.count(F.lit(1)).alias("_file_rows")))
-    kept = pos.join(counts, "file_name").where(
-        F.col("file_pos") < F.col("_file_rows") - F.pmod(F.col("_file_rows"), F.lit(rows_per_epoch))
+    fh = samples.groupBy("subject_id", "file_name", hour_bucket("time").alias("_hb")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    return kept.drop("_file_rows", "file_pos")
+    by_file = Window.partitionBy("file_name").orderBy("_hb")
+    fh = fh.select(
+        "subject_id",
+        "file_name",
+        "_hb",
+        "_n",
+        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_f_off"),
+        F.sum("_n").over(Window.partitionBy("file_name")).alias("_f_rows"),
+    ).withColumn("_f_keep", F.col("_f_rows") - F.pmod(F.col("_f_rows"), F.lit(rows_per_epoch)))
+    kept_here = F.least(F.col("_n"), F.greatest(F.col("_f_keep") - F.col("_f_off"), F.lit(0)))
+    sh = fh.groupBy("subject_id", "_hb").agg(F.sum(kept_here).alias("_kept"))
+    by_subject = Window.partitionBy("subject_id").orderBy("_hb")
+    sh = sh.select(
+        "subject_id",
+        "_hb",
+        F.coalesce(F.sum("_kept").over(by_subject.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "_s_off"
+        ),
+    )
+    return fh.select("file_name", "_hb", "_f_off", "_f_keep"), sh
 
 
 def assign_epochs(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
-    """Row-count epoching: pool a subject's kept readings, order by time, ``epoch_id = position div n``.
-
-    Adds ``epoch_id`` and ``slot`` (position inside the epoch).  Ties in time
-    are ordered by file name for a deterministic result.
+    """Row-count epoching: trim each file, pool a subject's kept readings in time order, cut every n.
+
+    Each file drops its last ``rows mod rows_per_epoch`` readings by time; the
+    kept readings of a subject are numbered in (time, file name) order and
+    ``epoch_id = position div n``.  Adds ``epoch_id`` and ``slot`` (position
+    inside the epoch).
+
+    The readings are shuffled once, by (subject, clock hour): positions
+    within a file-hour and within a subject-hour are window row numbers in
+    that partitioning, and the offsets from earlier hours come from the small
+    tables of :func:`bucket_offsets`, broadcast under a checked size.  No task
+    ever orders a whole file or subject.
     """
-    kept = trimmed_samples(samples, rows_per_epoch)
-    pos = sequence_context(kept, ["subject_id"], ["time", "file_name"], "_hb", position="subject_pos")
-    return pos.drop("_hb").withColumns(
+    fh, sh = bucket_offsets(samples, rows_per_epoch)
+    s = samples.withColumn("_hb", hour_bucket("time")).repartition("subject_id", "_hb")
+    in_file = Window.partitionBy("subject_id", "_hb", "file_name").orderBy("time")
+    s = s.withColumn("_frn", F.row_number().over(in_file)).join(bounded_broadcast(fh), ["file_name", "_hb"])
+    kept = s.where(F.col("_f_off") + F.col("_frn") <= F.col("_f_keep"))
+    in_subject = Window.partitionBy("subject_id", "_hb").orderBy("time", "file_name")
+    kept = kept.withColumn("_srn", F.row_number().over(in_subject)).join(bounded_broadcast(sh), ["subject_id", "_hb"])
+    pos = F.col("_s_off") + F.col("_srn") - 1
+    return kept.withColumns(
         {
-            "epoch_id": F.floor(F.col("subject_pos") / rows_per_epoch).cast("long"),
-            "slot": F.pmod(F.col("subject_pos"), F.lit(rows_per_epoch)).cast("int"),
+            "epoch_id": F.floor(pos / rows_per_epoch).cast("long"),
+            "slot": F.pmod(pos, F.lit(rows_per_epoch)).cast("int"),
         }
-    ).drop("subject_pos")
+    ).drop("_hb", "_frn", "_f_off", "_f_keep", "_srn", "_s_off")
 
 
 def epoch_assignment_summary(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
