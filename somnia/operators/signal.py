@@ -166,11 +166,15 @@ def resample_uniform(samples: DataFrame, hz: int = SAMPLE_HZ) -> DataFrame:
     reading comes from a bucketed lead, so files of any length stay parallel.
     """
     period = 1_000_000 // hz
-    readings = samples.dropDuplicates(["file_name", "time"]).select(
-        "subject_id", "file_name", "time", "x", "y", "z", "temperature", hour_bucket("time").alias("_hb")
+    # One shuffle by (file, hour) serves both the de-duplication (its keys
+    # include the hour) and the bucketed lead that follows.
+    readings = (
+        samples.select("subject_id", "file_name", "time", "x", "y", "z", "temperature", hour_bucket("time").alias("_hb"))
+        .repartition("file_name", "_hb")
+        .dropDuplicates(["file_name", "_hb", "time"])
     )
     nxt = {c: f"next_{c}" for c in ("time", "x", "y", "z", "temperature")}
-    seq = sequence_context(readings, ["file_name"], ["time"], "_hb", following=nxt)
+    seq = sequence_context(readings, ["subject_id", "file_name"], ["time"], "_hb", following=nxt)
     t = to_micros("time")
     tn = to_micros("next_time")
     first_tick = F.ceil(t / period) * period
