@@ -150,41 +150,60 @@ def tag_nights(epochs: DataFrame, nights: DataFrame) -> DataFrame:
     An epoch is in a night when ``lights_off <= epoch_ts < lights_on``; in
     several, the latest lights-off wins.  Nights holding at least one of the
     given epochs are numbered per subject from 1 in lights-off order; epochs
-    outside every night get ``episode_id`` 0.
-
-    The range join is an equi-join on (subject, hour) after each night is
-    expanded to the clock hours it touches, so no subject-wide nested loop
-    is formed.  ``epochs`` must be unique on (subject_id, epoch_ts).
+    outside every night get ``episode_id`` 0.  Adds ``episode_id``,
+    ``lights_off`` and ``night_lights_on``.
+
+    Each night is expanded to the clock hours it touches, and that table
+    (one row per night and hour, checked for size) is broadcast into a left
+    join on (subject, hour) with the interval test as the join condition, so
+    the epochs are not shuffled for the range join.  One grouping by
+    (subject, epoch) picks the latest night; when the epochs come from the
+    participation grid they are already partitioned that way.  The night
+    numbers, one row per night, are broadcast back.  ``epochs`` must be
+    unique on (subject_id, epoch_ts).
     """
     hour_us = 3600
     n = nights.where(F.col("lights_on") > F.col("lights_off")).select(
-        "subject_id",
-        "lights_off",
-        "lights_on",
+        F.col("subject_id").alias("_n_subject"),
         F.explode(
             F.sequence(
                 floor_seconds("lights_off", hour_us),
                 floor_seconds(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("lights_on")), hour_us),
                 F.make_dt_interval(F.lit(0), F.lit(1)),
             )
-        ).alias("_hour"),
+        ).alias("_n_hour"),
+        F.col("lights_off").alias("_n_off"),
+        F.col("lights_on").alias("_n_on"),
     )
-    keys = epochs.select("subject_id", "epoch_ts").withColumn("_hour", floor_seconds("epoch_ts", hour_us))
-    hit = (
-        keys.join(n, ["subject_id", "_hour"])
-        .where((F.col("lights_off") <= F.col("epoch_ts")) & (F.col("epoch_ts") < F.col("lights_on")))
+    n = bounded_broadcast(n)
+    e = epochs.withColumn("_hour", floor_seconds("epoch_ts", hour_us))
+    inside = (
+        (e["subject_id"] == n["_n_subject"])
+        & (e["_hour"] == n["_n_hour"])
+        & (n["_n_off"] <= e["epoch_ts"])
+        & (e["epoch_ts"] < n["_n_on"])
+    )
+    others = [c for c in epochs.columns if c not in ("subject_id", "epoch_ts")]
+    best = (
+        e.join(n, inside, "left")
         .groupBy("subject_id", "epoch_ts")
-        .agg(F.max(F.struct("lights_off", "lights_on")).alias("night"))
-        .select("subject_id", "epoch_ts", F.col("night.lights_off").alias("lights_off"), F.col("night.lights_on").alias("night_lights_on"))
+        .agg(*[F.any_value(c).alias(c) for c in others], F.max(F.struct("_n_off", "_n_on")).alias("_night"))
+        .select(
+            "subject_id",
+            "epoch_ts",
+            *others,
+            F.col("_night._n_off").alias("lights_off"),
+            F.col("_night._n_on").alias("night_lights_on"),
+        )
     )
-    numbered = hit.select("subject_id", "lights_off").distinct().withColumn(
-        "episode_id",
-        F.dense_rank().over(Window.partitionBy("subject_id").orderBy("lights_off")).cast("int"),
+    numbered = (
+        best.where(F.col("lights_off").isNotNull())
+        .select("subject_id", "lights_off")
+        .distinct()
+        .withColumn("episode_id", F.dense_rank().over(Window.partitionBy("subject_id").orderBy("lights_off")).cast("int"))
     )
-    tagged = hit.join(numbered, ["subject_id", "lights_off"])
-    return (
-        epochs.join(tagged, ["subject_id", "epoch_ts"], "left")
-        .withColumn("episode_id", F.coalesce("episode_id", F.lit(0)))
+    return best.join(bounded_broadcast(numbered), ["subject_id", "lights_off"], "left").withColumn(
+        "episode_id", F.coalesce("episode_id", F.lit(0))
     )
 
 
