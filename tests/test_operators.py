@@ -415,3 +415,14 @@ def test_actigraphy_minutes_reach_epochs_of_any_phase(spark):
         t = merge_scorer_timeline(grid, none, base, psg, aws, phases=phases)
         got = [(r["epoch_ts"].second, r["epoch_ts"].minute, r["aws_sleep"]) for r in t.orderBy("epoch_ts").collect()]
         assert got == [(10, 0, 1), (40, 0, 1), (10, 1, 0), (40, 1, 0), (10, 2, None)]
+
+
+def test_bounded_broadcast_falls_back_to_a_shuffle_join(spark):
+    from somnia.operators.joins import bounded_broadcast
+
+    big = spark.createDataFrame([(f"P{i % 5}", i) for i in range(200)], "subject_id string, v int")
+    dim = spark.createDataFrame([(f"P{i}", i * 10) for i in range(5)], "subject_id string, w int")
+    expected = sorted(tuple(r) for r in big.join(dim, "subject_id").collect())
+    for limit in (0, 100):
+        got = sorted(tuple(r) for r in big.join(bounded_broadcast(dim, max_rows=limit), "subject_id").collect())
+        assert got == expected
