@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.labels import binary_prediction
@@ -128,8 +128,6 @@ def label_disagreement_by_subject(spark: SparkSession, folder: str) -> DataFrame
     per = rows.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("n"), (100.0 * F.avg(differs.cast("int"))).alias("disagree_pct")
     )
-    from pyspark.sql import Window
-
     # One row per subject: a global ordering of this small table is cheap.
     rank = F.row_number().over(Window.orderBy(F.desc("disagree_pct"), F.asc("subject_id")))
     return per.withColumn("rank", rank.cast("int"))
@@ -264,8 +262,6 @@ def label_noise_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     levels = counts.select(F.explode(rows).alias("r")).select("r.*")
-    from pyspark.sql import Window
-
     # Eleven rows: ranking them in one window is trivial.
     closest = F.row_number().over(Window.orderBy(F.abs(F.col("f1_vs_psg") - NOISE_TARGET_F1), F.col("noise")))
     return levels.select("noise", "f1_vs_psg", "f1_vs_aws", (closest == 1).alias("is_operating_point"))

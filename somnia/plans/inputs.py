@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from somnia.operators.timeline import epoch_phases, merge_scorer_timeline, participation_grid, tag_nights, valid_periods
+from somnia.operators.timeline import (
+    epoch_phases,
+    merge_scorer_timeline,
+    participation_grid,
+    tag_nights,
+    valid_periods,
+)
+from somnia.operators.timeline import exclude_lab_day as drop_lab_day
 from somnia.sources import diary as diary_src
 from somnia.sources import labels
 from somnia.tables import read_table
@@ -53,8 +60,6 @@ def timeline(spark: SparkSession, folder: str, epochs: DataFrame | None = None)
 
 def night_timeline(spark: SparkSession, folder: str, exclude_lab_day: bool = True) -> DataFrame:
     """Timeline epochs tagged with diary nights; the lab day is removed first when asked."""
-    from somnia.operators.timeline import exclude_lab_day as drop_lab_day
-
     g = grid(spark, folder)
     if exclude_lab_day:
         g = drop_lab_day(g)

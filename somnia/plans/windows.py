@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_to_minute
@@ -55,8 +55,6 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     counts = labelled_windows(spark, folder).groupBy(F.col("label").cast("int").alias("label")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    from pyspark.sql import Window
-
     # At most two rows (one per class): the total is a window over the whole tiny table.
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.withColumn("share", share.cast("double")).withColumn("weight", 0.5 / F.col("share"))
