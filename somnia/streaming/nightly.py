@@ -66,7 +66,13 @@ def start_nightly_summary(
     return w.start()
 
 
+NIGHTLY_SCHEMA = (
+    "source string, subject_id string, episode_id int, trt double, tst double, seef double, sol double, waso double"
+)
+
+
 def read_nightly_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/nightly").select(
+    """The current nightly table; read with its schema, so a run that found no nights reads as empty."""
+    return spark.read.schema(NIGHTLY_SCHEMA).parquet(f"{table_dir}/nightly").select(
         "source", "subject_id", "episode_id", "trt", "tst", "seef", "sol", "waso"
     )
