@@ -42,7 +42,7 @@ class WordEncoder(dict):
     Holds for tokenizers that drop white space and never join what it separates.
     """
 
-    _TAIL = re.compile(r"([^\W\d_]+)([.,;:!?]+)")
+    _TAIL = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]+)")  # letters that stay single letters in lower case
     _CONTROL = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
 
     def __init__(self, path: str) -> None:
