@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import uuid
 import zlib
@@ -33,35 +34,69 @@ _IDS_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC, _HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 
 #: Words whose tokens a Python process remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _Letters(dict):
+    """What the tokenizer's own steps before its model make of single letters, for ``str.translate``."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        letter, steps = chr(code), self.tokenizer
+        letter = steps.normalizer.normalize_str(letter) if steps.normalizer else letter
+        self[code] = "".join(piece for piece, _ in steps.pre_tokenizer.pre_tokenize_str(letter)) if steps.pre_tokenizer else letter
+        return self[code]
 
 
 class WordEncoder(dict):
     """Token ids of words as bytes, each word encoded once.
 
-    Holds for tokenizers that drop white space and never join what it separates.
+    Right for tokenizers that drop white space and keep runs of letters in one
+    piece.  Whether a tokenizer does is tried on a sample; for others, texts are
+    encoded whole.
     """
 
-    _TAIL = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]+)")  # letters that stay single letters in lower case
+    _LETTERS = "([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)"  # those that stay single letters in lower case
+    _WORD = re.compile(_LETTERS + r"([!-&(-/:-@\[-`{-~]+)?")  # and any ASCII marks but the apostrophe
     _CONTROL = re.compile("[\x1c-\x1f]")  # white space to Python, but not to the tokenizer
+    _SAMPLE = "It's Été, (co-op)  42nd\n\tdon't Straße... a a"
 
     def __init__(self, path: str) -> None:
         super().__init__()
-        self.encode = Tokenizer.from_file(path).encode
+        self.tokenizer = Tokenizer.from_file(path)
+        self.letters = _Letters(self.tokenizer)
+        self.lowers = all(self.letters[ord(c)] == c.lower() for c in string.ascii_letters)
+        self.tokenize = self.tokenizer.model.tokenize
+        self.by_word = True
+        self.by_word = self.text(self._SAMPLE) == self.whole(self._SAMPLE)
+
+    def whole(self, text: str) -> bytes:
+        return _pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        if parts := self._TAIL.fullmatch(word):
+        parts = self._WORD.fullmatch(word)
+        if parts and parts[2]:
             ids = self[parts[1]] + self[parts[2]]
+        elif parts and self.lowers and word.isascii():
+            ids = _pack([token.id for token in self.tokenize(word)]) if word.islower() else self[word.lower()]
+        elif parts:
+            ids = _pack([token.id for token in self.tokenize(word.translate(self.letters))])
         else:
-            ids = np.array(self.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = self.whole(word)
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = ids
         return ids
 
     def text(self, text: str) -> bytes:
-        if self._CONTROL.search(text):
-            return np.array(self.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if not self.by_word or self._CONTROL.search(text):
+            return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
 
 

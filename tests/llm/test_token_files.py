@@ -42,6 +42,14 @@ def test_words_are_encoded_as_in_their_text():
         assert encoder.text(text) == ids[:-1].tobytes(), text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_other_tokenizers_encode_whole_texts(name):
+    path = os.path.join(os.path.dirname(PATH), name)
+    encoder, text = token_files.WordEncoder(path), "Two  words and\n more, isn't it?"
+    assert encoder.by_word == name.startswith("word")
+    assert encoder.text(text) == np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
 def test_reads_only_wanted_documents_and_notices_damage(scratch):
     path = f"{scratch}/files/one.tokens.zst"
     plain = {k: np.arange(k * 100, dtype="<u4").tobytes() for k in range(5)}
