@@ -14,14 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.llm.components import connected_components
+from somnia.llm.components import compact, connected_components
 from somnia.llm.darts import signatures
 from somnia.llm.tables import only, read_corpus, without
 from somnia.llm.words import chunks, mix, shingles, split_words
 from somnia.session import materialize
 
 #: Rounds in which each bucket is compared with its most central document only.
-CENTRAL_ROUNDS = 3
+CENTRAL_ROUNDS = 2
 
 
 def _bags(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,14 +140,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top")).select("bucket", F.col("top.component").alias("top"))
             apart = open_rows.join(largest, "bucket").where("component <> top")
             found = apart.join(open_rows.select("bucket", *other), "bucket").where(f"{alike} and (other_component = top or doc_id < other)")
-        pairs = materialize(found.select(*pair).distinct())
-        links = materialize(links.unionByName(_links(pairs, texts, similarity, width)))
-        groups = materialize(connected_components(links))
+        pairs = compact(materialize(found.select(*pair).distinct()))
+        links = compact(materialize(links.unionByName(_links(pairs, texts, similarity, width))))
+        groups = connected_components(links)
         if round_no < CENTRAL_ROUNDS:
             now = groups.select(F.col("member").alias("doc_id"), F.col("component").alias("now"))
             open_rows = open_rows.join(now, "doc_id", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
             mixed = open_rows.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-            open_rows = materialize(open_rows.join(mixed.select("bucket"), "bucket", "left_semi"))
+            open_rows = compact(materialize(open_rows.join(mixed.select("bucket"), "bucket", "left_semi")))
 
     named = first.join(groups.withColumnRenamed("member", "doc_id"), "doc_id", "left").select("bag", "size", F.coalesce("component", "doc_id").alias("group_id"))
     out = slim.join(named, ["bag", "size"]).select("doc_id", "group_id")

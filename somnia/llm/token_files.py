@@ -111,7 +111,7 @@ def write_file(path: str, documents: Iterable[tuple[int | None, bytes]]) -> tupl
     """Write (doc_id, token bytes) pairs to one file; returns the numbers of documents and tokens."""
     store, name = _open(path)
     store.create_dir(os.path.dirname(name), recursive=True)
-    packer, entries, ids, tokens = zstandard.ZstdCompressor(), [], [], 0
+    packer, entries, ids, tokens = zstandard.ZstdCompressor(level=1), [], [], 0
     with store.open_output_stream(name, compression=None) as out:
         for doc_id, plain in documents:
             frame = packer.compress(plain)
@@ -190,7 +190,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_index(files: DataFrame) -> DataFrame:
     """Read the listed files back: (doc_id, start, n_tokens, ids_crc32), where start counts the ids of all documents before."""
-    placed = running_offsets(files, "part", "n_tokens").repartition("path")
+    placed = running_offsets(files, "part", "n_tokens").repartition(max(1, files.count()), "path")
     return placed.select("path", "before").mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
