@@ -62,8 +62,8 @@ def clean_clock_time(c: Column | str) -> Column:
 
 
 def date_at_clock(d: Column | str, clock: Column | str) -> Column:
-    """``timestamp_ntz`` from a date and a clean ``HH:mm:ss`` clock string."""
+    """``timestamp_ntz`` from a date and a clean ``HH:mm:ss`` clock string; NULL if either is missing."""
     return F.to_timestamp_ntz(
-        F.concat_ws(" ", F.date_format(_col(d), "yyyy-MM-dd"), _col(clock)),
+        F.concat(F.date_format(_col(d), "yyyy-MM-dd"), F.lit(" "), _col(clock)),
         F.lit("yyyy-MM-dd HH:mm:ss"),
     )

@@ -16,15 +16,17 @@ from somnia.operators.ordered import sequence_context
 
 
 def confusion_counts(pairs: DataFrame, group: Sequence[str], truth: str = "truth", pred: str = "pred") -> DataFrame:
-    """``tp, fp, fn, tn`` and ``n`` per group over rows where both values are known."""
+    """``tp, fp, fn, tn`` and ``n`` per group over rows where both values are known.
+
+    A group without any such row keeps its row, with zero counts.
+    """
     t, p = F.col(truth), F.col(pred)
-    both = pairs.where(t.isNotNull() & p.isNotNull())
-    return both.groupBy(*group).agg(
+    return pairs.groupBy(*group).agg(
         F.count_if((t == 1) & (p == 1)).alias("tp"),
         F.count_if((t == 0) & (p == 1)).alias("fp"),
         F.count_if((t == 1) & (p == 0)).alias("fn"),
         F.count_if((t == 0) & (p == 0)).alias("tn"),
-        F.count(F.lit(1)).alias("n"),
+        F.count_if(t.isNotNull() & p.isNotNull()).alias("n"),
     )
 
 
@@ -146,10 +148,6 @@ def confusion_cells(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     ).drop("_row")
 
 
-def all_cells(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return confusion_cells(counts, group)
-
-
 def roc_auc(pairs: DataFrame, group: Sequence[str], label: str = "y", score: str = "p") -> DataFrame:
     """Exact area under the ROC curve per group (ties count one half).
 

@@ -195,7 +195,7 @@ def subgroup_bias_report(spark: SparkSession, folder: str) -> DataFrame:
     per = s.join(demo, "subject_id", "left").withColumn(
         "sex", F.when(F.coalesce(F.col("sex"), F.lit("")) == "", F.lit("unknown")).otherwise(F.col("sex"))
     )
-    long = per.unpivot(["subject_id", "sex"], metrics, "metric", "value").where(F.col("value").isNotNull())
+    long = per.unpivot(["subject_id", "sex"], metrics, "metric", "value")
     return long.groupBy("sex", "metric").agg(
         F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n_subjects")
     )

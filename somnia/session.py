@@ -12,6 +12,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -32,15 +33,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     when neither is set, the streaming checkpoint location, and failing that
     a ``_checkpoints`` folder in the SQL warehouse, which a cluster keeps on
     shared storage.  Jobs write intermediate tables and streaming state only
-    below this folder, never to machine-local temporary space.
+    below this folder, never to machine-local temporary space: on a cluster
+    without any of these settings, a warehouse on a local disk is an error.
     """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
-        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     )
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"executors may not share {warehouse}: set spark.checkpoint.dir to a folder on shared storage")
+    return f"{warehouse}/_checkpoints"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -36,7 +36,7 @@ def sleep_diary_intervals(diary: DataFrame) -> DataFrame:
     Dated sheets and naps carry a date for both ends.  The ``single_date``
     sheet has one diary date: lights-on is the next day, and lights-off is the
     diary date when its hour is above 12, else the next day.  Rows whose times
-    fail cleaning are dropped.  Intervals that do not move forward are kept
+    fail cleaning or that miss a date are dropped.  Intervals that do not move forward are kept
     (they hold no epoch); rows that differ only in formatting collapse to one
     interval per subject, lights-off and kind.
     """
@@ -54,7 +54,7 @@ def sleep_diary_intervals(diary: DataFrame) -> DataFrame:
         date_at_clock(off_date, "off_clock").alias("lights_off"),
         date_at_clock(on_date, "on_clock").alias("lights_on"),
         (F.col("sheet") == NAP_SHEET).alias("is_nap"),
-    )
+    ).where(F.col("lights_off").isNotNull() & F.col("lights_on").isNotNull())
     best = out.groupBy("subject_id", "lights_off", "is_nap").agg(
         F.min(F.struct("sheet", "lights_on")).alias("k")
     )
@@ -75,7 +75,7 @@ def diary_nights(diary: DataFrame) -> DataFrame:
 
 def diary_quality_report(diary: DataFrame) -> DataFrame:
     """Per sheet: all rows, repeated rows, and of distinct rows those missing a
-    time, carrying an unusable time, or kept."""
+    time, carrying an unusable time (or no date to go with it), or kept."""
     totals = diary.groupBy("sheet").agg(F.count(F.lit(1)).alias("n_rows"))
     c = _cleaned(diary)
     missing = (
@@ -84,7 +84,8 @@ def diary_quality_report(diary: DataFrame) -> DataFrame:
         | (F.trim("gotosleep") == "")
         | (F.trim("finalawake") == "")
     )
-    kept = F.col("off_clock").isNotNull() & F.col("on_clock").isNotNull()
+    dated = F.col("date_gotosleep").isNotNull() & ((F.col("sheet") == SINGLE_DATE_SHEET) | F.col("date_finalawake").isNotNull())
+    kept = F.col("off_clock").isNotNull() & F.col("on_clock").isNotNull() & dated
     per = c.groupBy("sheet").agg(
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(missing).alias("n_missing"),

@@ -130,6 +130,14 @@ def baseline_times(scores: DataFrame) -> DataFrame:
     )
 
 
+def unparsed_baseline_times(scores: DataFrame) -> DataFrame:
+    """Per file: rows, rows whose time text can't be read and so have no place on the grid, and one such text."""
+    bad = ~F.coalesce(F.col("time").rlike(BASELINE_WALL), F.lit(False))
+    return scores.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("n_unparsed"), F.min(F.when(bad, F.col("time"))).alias("example")
+    )
+
+
 def parse_baseline(scores: DataFrame, zone: str = "wall") -> DataFrame:
     """Third-party scores on the 30 s grid, one per subject and epoch.
 

@@ -63,10 +63,3 @@ def prediction_overlap(preds: DataFrame) -> DataFrame:
         )
         .where(F.col("ordinary_file").isNotNull() & F.col("cv_file").isNotNull())
     )
-
-
-def held_out_subjects(preds: DataFrame) -> DataFrame:
-    """Subjects with no row in any out-of-fold file."""
-    subjects = preds.select("subject_id").distinct()
-    in_cv = preds.where(is_cv_file()).select("subject_id").distinct()
-    return subjects.join(in_cv, "subject_id", "left_anti")

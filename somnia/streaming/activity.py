@@ -85,10 +85,15 @@ def _batch_writer(table_dir: str):
 
 
 def start_epoch_activity(
-    spark: SparkSession, source_path: str, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession,
+    source_path: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the stream from a Parquet source path; returns the StreamingQuery."""
-    stream = read_parquet_stream(spark, source_path, max_files_per_trigger=1)
+    stream = read_parquet_stream(spark, source_path, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(_batch_writer(table_dir)).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()

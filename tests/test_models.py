@@ -69,8 +69,14 @@ def test_shuffled_batches_cover_each_pass_once(spark):
     per_pass = {r["pass"]: r["n"] for r in out.groupBy("pass").agg(F.countDistinct("subject_id", "central_epoch_id").alias("n")).collect()}
     assert set(per_pass.values()) == {n}
     assert out.groupBy("pass").count().where(F.col("count") != n).count() == 0
-    sizes = out.groupBy("pass", "shard", "batch").count()
-    assert sizes.where(F.col("count") > 128).count() == 0
+    sizes = {(r["pass"], r["batch"]): r["count"] for r in out.groupBy("pass", "batch").count().collect()}
+    last = (n - 1) // 128
+    assert sizes == {(p, b): 128 if b < last else n - 128 * last for p in (0, 1) for b in range(last + 1)}
+
+
+def test_fold_that_leaves_nothing_to_train_on_is_an_error(spark):
+    with pytest.raises(ValueError, match="fold 1"):
+        models._usable_folds(spark.createDataFrame([("a", 1)], "subject_id string, fold int"), 3)
 
 
 def test_noise_sensitivity_levels(spark):
