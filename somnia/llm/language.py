@@ -134,7 +134,7 @@ def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, moves = model.value
         for batch in batches:
-            for first, texts in chunks(batch.column(1).to_pylist()):
+            for first, texts in chunks(batch.column(1)):
                 words = split_words(texts)
                 share = np.zeros((len(texts), len(languages)))
                 if len(words.doc) and languages:

@@ -87,7 +87,7 @@ def _find(items: pd.DataFrame, coverage: float, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, out = batch.column(0), []
-            for first, texts in chunks(batch.column(1).to_pylist()):
+            for first, texts in chunks(batch.column(1)):
                 found = split_words(texts)
                 doc, at, key = shingles(found, width)
                 likely = np.flatnonzero(hint[key >> np.uint64(44)])

@@ -39,7 +39,7 @@ def _sketches(width: int, bands: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, texts in chunks(batch.column(1).to_pylist()):
+            for first, texts in chunks(batch.column(1)):
                 doc, key, count = _bags(texts, width)
                 drawn = signatures(key, count.astype(np.float64), doc, len(texts), bands * rows)
                 bucket = np.zeros((len(texts), bands), dtype=np.uint64)
@@ -67,7 +67,7 @@ def _units(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
-            for first, texts in chunks(batch.column(1).to_pylist()):
+            for first, texts in chunks(batch.column(1)):
                 doc, key, count = _bags(texts, width)
                 copy = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 unit = mix(np.repeat(key, count) + copy.astype(np.uint64)).view(np.int64)

@@ -79,7 +79,7 @@ def anchored_runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0)
-        for first, texts in chunks(batch.column(1).to_pylist()):
+        for first, texts in chunks(batch.column(1)):
             text, start, strings, anchor, gram, whole = anchored_runs([t.encode("utf-8", "replace") for t in texts])
             columns = [ids.take(pa.array(text + first)), pa.array(start.astype(np.int32)), pa.array(strings.astype(np.int16)), pa.array(anchor.astype(np.int16))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64))], names=["row", "start", "strings", "anchor", "gram", "whole"])

@@ -34,7 +34,7 @@ _IDS_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC, _HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 
 #: Words whose tokens a Python process remembers at once.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -81,12 +81,14 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         parts = self._WORD.fullmatch(word)
-        if parts and parts[2]:
-            ids = self[parts[1]] + self[parts[2]]
-        elif parts and self.lowers and word.isascii():
-            ids = _pack([token.id for token in self.tokenize(word)]) if word.islower() else self[word.lower()]
+        stem = parts and (parts[1] if parts[2] or not self.lowers or not word.isascii() else word.lower())
+        if parts and stem != word:
+            new = stem not in self
+            ids = self[stem] + self[parts[2]] if parts[2] else self[stem]
+            if new:  # most words are rare, and one form of them is enough to remember
+                return ids
         elif parts:
-            ids = _pack([token.id for token in self.tokenize(word.translate(self.letters))])
+            ids = _pack([token.id for token in self.tokenize(word if self.lowers and word.isascii() else word.translate(self.letters))])
         else:
             ids = self.whole(word)
         if len(self) >= REMEMBERED:

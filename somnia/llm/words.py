@@ -10,9 +10,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; a longer document is a chunk of its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _IS_WORD = np.zeros(256, dtype=bool)
 _IS_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
@@ -48,17 +50,13 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def chunks(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """Cut a list of texts into runs of about CHUNK_BYTES characters: (position of the first text, texts)."""
-    first, held, size = 0, [], 0
-    for i, text in enumerate(texts):
-        held.append(text or "")
-        size += len(held[-1])
-        if size >= CHUNK_BYTES:
-            yield first, held
-            first, held, size = i + 1, [], 0
-    if held:
-        yield first, held
+def chunks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Cut a column of texts into runs of about CHUNK_BYTES: (position of the first text, texts); a missing one is empty."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(size) - size) // CHUNK_BYTES
+    edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True]) if len(part) else []
+    for first, end in zip(edges[:-1], edges[1:], strict=True):
+        yield int(first), [t or "" for t in texts.slice(first, end - first).to_pylist()]
 
 
 def split_words(texts: list[str]) -> Words:
