@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds, from_micros, to_micros
-from somnia.operators.joins import bounded_broadcast
+from somnia.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from somnia.operators.ordered import hour_bucket, sequence_context
+from somnia.session import materialize
 
 SAMPLE_HZ = 100
 EPOCH_SECONDS = 30
@@ -22,41 +23,34 @@ def nan_to_null(c: str) -> Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
 
-def bucket_offsets(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> tuple[DataFrame, DataFrame]:
-    """Per-(file, hour) and per-(subject, hour) offsets for row-count epoching.
+def bucket_offsets(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
+    """Where each clock hour of a subject begins in row-count epoching: (subject_id, _hb, _s_off, _files).
 
     Built from one count per (subject, file, clock hour), a table far smaller
-    than the readings: for each file and hour, the file's readings in earlier
-    hours and the number it keeps after trimming (its first
-    ``rows - rows mod rows_per_epoch`` readings by time); for each subject and
-    hour, the kept readings of that subject in earlier hours.
+    than the readings.  ``_s_off`` is the number of the subject's kept readings
+    in earlier hours.  ``_files`` maps each file with readings in the hour to
+    its readings in earlier hours (``before``) and the number it keeps in all
+    (``keep``): its first ``rows - rows mod rows_per_epoch`` readings by time.
     """
     fh = samples.groupBy("subject_id", "file_name", hour_bucket("time").alias("_hb")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    by_file = Window.partitionBy("file_name").orderBy("_hb")
-    fh = fh.select(
-        "subject_id",
-        "file_name",
-        "_hb",
-        "_n",
-        F.coalesce(F.sum("_n").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_f_off"),
-        F.sum("_n").over(Window.partitionBy("file_name")).alias("_f_rows"),
-    ).withColumn("_f_keep", F.col("_f_rows") - F.pmod(F.col("_f_rows"), F.lit(rows_per_epoch)))
-    kept_here = F.least(F.col("_n"), F.greatest(F.col("_f_keep") - F.col("_f_off"), F.lit(0)))
-    sh = fh.groupBy("subject_id", "_hb").agg(F.sum(kept_here).alias("_kept"))
-    by_subject = Window.partitionBy("subject_id").orderBy("_hb")
-    sh = sh.select(
-        "subject_id",
-        "_hb",
-        F.coalesce(F.sum("_kept").over(by_subject.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "_s_off"
-        ),
+    by_file = Window.partitionBy("subject_id", "file_name")
+    before = F.sum("_n").over(by_file.orderBy("_hb")) - F.col("_n")
+    rows = F.sum("_n").over(by_file)
+    fh = fh.withColumns({"before": before, "keep": rows - F.pmod(rows, F.lit(rows_per_epoch))})
+    kept_here = F.least(F.col("_n"), F.greatest(F.col("keep") - F.col("before"), F.lit(0)))
+    sh = fh.groupBy("subject_id", "_hb").agg(
+        F.sum(kept_here).alias("_kept"),
+        F.map_from_entries(F.collect_list(F.struct("file_name", F.struct("before", "keep")))).alias("_files"),
     )
-    return fh.select("file_name", "_hb", "_f_off", "_f_keep"), sh
+    s_off = F.sum("_kept").over(Window.partitionBy("subject_id").orderBy("_hb")) - F.col("_kept")
+    return sh.select("subject_id", "_hb", s_off.alias("_s_off"), "_files")
 
 
-def assign_epochs(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
+def assign_epochs(
+    samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH, broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Row-count epoching: trim each file, pool a subject's kept readings in time order, cut every n.
 
     Each file drops its last ``rows mod rows_per_epoch`` readings by time; the
@@ -66,24 +60,24 @@ def assign_epochs(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> D
 
     The readings are shuffled once, by (subject, clock hour): positions
     within a file-hour and within a subject-hour are window row numbers in
-    that partitioning, and the offsets from earlier hours come from the small
-    tables of :func:`bucket_offsets`, broadcast under a checked size.  No task
-    ever orders a whole file or subject.
+    that partitioning, and what earlier hours hold comes from the small table
+    of :func:`bucket_offsets`.  It has the same keys, so the readings stay
+    where they are whether it is broadcast (up to ``broadcast_rows``) or
+    shuffled to them.  No task ever orders a whole file or subject.
     """
-    fh, sh = bucket_offsets(samples, rows_per_epoch)
-    s = samples.withColumn("_hb", hour_bucket("time")).repartition("subject_id", "_hb")
+    offsets = bounded_broadcast(bucket_offsets(samples, rows_per_epoch), broadcast_rows)
+    s = samples.withColumn("_hb", hour_bucket("time")).repartition("subject_id", "_hb").join(offsets, ["subject_id", "_hb"])
     in_file = Window.partitionBy("subject_id", "_hb", "file_name").orderBy("time")
-    s = s.withColumn("_frn", F.row_number().over(in_file)).join(bounded_broadcast(fh), ["file_name", "_hb"])
-    kept = s.where(F.col("_f_off") + F.col("_frn") <= F.col("_f_keep"))
+    s = s.withColumn("_frn", F.row_number().over(in_file)).withColumn("_file", F.col("_files")[F.col("file_name")])
+    kept = s.where(F.col("_file.before") + F.col("_frn") <= F.col("_file.keep")).drop("_files", "_file")
     in_subject = Window.partitionBy("subject_id", "_hb").orderBy("time", "file_name")
-    kept = kept.withColumn("_srn", F.row_number().over(in_subject)).join(bounded_broadcast(sh), ["subject_id", "_hb"])
-    pos = F.col("_s_off") + F.col("_srn") - 1
-    return kept.withColumns(
+    pos = F.col("_s_off") + F.row_number().over(in_subject) - 1
+    return kept.withColumn("_pos", pos).withColumns(
         {
-            "epoch_id": F.floor(pos / rows_per_epoch).cast("long"),
-            "slot": F.pmod(pos, F.lit(rows_per_epoch)).cast("int"),
+            "epoch_id": F.floor(F.col("_pos") / rows_per_epoch).cast("long"),
+            "slot": F.pmod(F.col("_pos"), F.lit(rows_per_epoch)).cast("int"),
         }
-    ).drop("_hb", "_frn", "_f_off", "_f_keep", "_srn", "_s_off")
+    ).drop("_hb", "_frn", "_s_off", "_pos")
 
 
 def epoch_assignment_summary(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
@@ -108,6 +102,23 @@ def channel_stats(samples: DataFrame, channels=CHANNELS) -> DataFrame:
     )
 
 
+def _blocked_readings(samples: DataFrame, rows_per_epoch: int, blocks: int) -> DataFrame:
+    """Kept readings with their epoch and ``block``, its place among the epoch's equal parts."""
+    if rows_per_epoch % blocks:
+        raise ValueError("the pooling block count must divide the epoch length")
+    columns = ["subject_id", "file_name", "time", *[nan_to_null(c).alias(c) for c in CHANNELS]]
+    e = assign_epochs(samples.select(*columns), rows_per_epoch)
+    return e.withColumn("block", F.floor(F.col("slot") / (rows_per_epoch // blocks)).cast("int"))
+
+
+def _zscore(value: Column, c: str, decimals: int) -> Column:
+    return F.bround(F.try_divide(value - F.col(f"_m_{c}"), F.col(f"_s_{c}")), decimals)
+
+
+def _per_block(c: str, blocks: int, pool) -> Column:
+    return F.array(*[pool(F.when(F.col("block") == b, F.col(c))) for b in range(blocks)])
+
+
 def convert_to_epochs(
     samples: DataFrame,
     rows_per_epoch: int = ROWS_PER_EPOCH,
@@ -121,39 +132,62 @@ def convert_to_epochs(
     half-even to ``decimals``); each epoch is split into ``blocks`` equal
     blocks in time order and pooled by the block maximum (NULL for a block
     with no value).  ``epoch_ts`` is the earliest reading floored to 30 s.
-    Pooling is one grouped aggregate of conditional maxima, so no per-epoch
-    list of readings is ever materialised.
+
+    A rounded z-score never falls as the reading rises, so the block maxima
+    are taken first and normalised afterwards.  One pass over the readings
+    gives each epoch its maxima with the count, mean and variance of its
+    values; a subject's own mean and deviation follow from those.
     """
-    if rows_per_epoch % blocks:
-        raise ValueError("the pooling block count must divide the epoch length")
-    block_rows = rows_per_epoch // blocks
-    e = assign_epochs(
-        samples.select("subject_id", "file_name", "time", *[nan_to_null(c).alias(c) for c in CHANNELS]),
-        rows_per_epoch,
-    )
-    stats = e.groupBy("subject_id").agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in CHANNELS], *[F.stddev_samp(c).alias(f"_s_{c}") for c in CHANNELS]
-    )
-    z = e.join(bounded_broadcast(stats), "subject_id").select(
-        "subject_id",
-        "epoch_id",
-        "time",
-        F.floor(F.col("slot") / block_rows).cast("int").alias("block"),
-        *[
-            F.bround(F.try_divide(F.col(c) - F.col(f"_m_{c}"), F.col(f"_s_{c}")), decimals).alias(c)
-            for c in CHANNELS
-        ],
-    )
     aggs = [F.min("time").alias("_first")]
     for c in CHANNELS:
-        for b in range(blocks):
-            aggs.append(F.max(F.when(F.col("block") == b, F.col(c))).alias(f"_{c}_{b}"))
-    pooled = z.groupBy("subject_id", "epoch_id").agg(*aggs)
-    return pooled.select(
+        aggs += [_per_block(c, blocks, F.max).alias(c), F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), F.var_pop(c).alias(f"_v_{c}")]
+    epochs = materialize(_blocked_readings(samples, rows_per_epoch, blocks).groupBy("subject_id", "epoch_id").agg(*aggs))
+    n = {c: F.col(f"_n_{c}") for c in CHANNELS}
+    means = epochs.groupBy("subject_id").agg(
+        *[F.try_divide(F.sum(n[c] * F.col(f"_a_{c}")), F.sum(n[c])).alias(f"_m_{c}") for c in CHANNELS]
+    )
+    spread = lambda c: F.sum(n[c] * (F.col(f"_v_{c}") + F.pow(F.col(f"_a_{c}") - F.col(f"_m_{c}"), 2)))
+    stats = (
+        epochs.join(bounded_broadcast(means), "subject_id")
+        .groupBy("subject_id")
+        .agg(
+            *[F.first(f"_m_{c}").alias(f"_m_{c}") for c in CHANNELS],
+            *[F.sqrt(F.try_divide(spread(c), F.sum(n[c]) - 1)).alias(f"_s_{c}") for c in CHANNELS],
+        )
+    )
+    return epochs.join(bounded_broadcast(stats), "subject_id").select(
         "subject_id",
         "epoch_id",
         floor_seconds("_first", EPOCH_SECONDS).alias("epoch_ts"),
-        *[F.array(*[F.col(f"_{c}_{b}") for b in range(blocks)]).alias(out) for c, out in EPOCH_CHANNELS.items()],
+        *[F.array(*[_zscore(F.col(c)[b], c, decimals) for b in range(blocks)]).alias(out) for c, out in EPOCH_CHANNELS.items()],
+    )
+
+
+def mean_pooled_epochs(
+    samples: DataFrame,
+    rows_per_epoch: int = ROWS_PER_EPOCH,
+    blocks: int = POOL_BLOCKS,
+    decimals: int = 4,
+) -> DataFrame:
+    """Normalised epochs per subject, pooled by block means, with the vector norm.
+
+    Epochs and normalised readings are those of :func:`convert_to_epochs`.
+    ``norm`` is taken of each reading's normalised x, y and z before
+    averaging, and is missing where one of them is.  Means skip missing
+    values and are NULL for a block without any.  Every reading is normalised
+    by itself, so the epoched readings are kept while the subjects' means and
+    deviations are computed.
+    """
+    e = materialize(_blocked_readings(samples, rows_per_epoch, blocks).select("subject_id", "epoch_id", "time", "block", *CHANNELS))
+    stats = e.groupBy("subject_id").agg(
+        *[F.avg(c).alias(f"_m_{c}") for c in CHANNELS], *[F.stddev_samp(c).alias(f"_s_{c}") for c in CHANNELS]
+    )
+    z = e.join(bounded_broadcast(stats), "subject_id").withColumns({c: _zscore(F.col(c), c, decimals) for c in CHANNELS})
+    z = z.withColumn("norm", F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z")))
+    pooled = {"x": "x", "y": "y", "z": "z", "norm": "norm", "temperature": "temp"}
+    return z.groupBy("subject_id", "epoch_id").agg(
+        floor_seconds(F.min("time"), EPOCH_SECONDS).alias("epoch_ts"),
+        *[_per_block(c, blocks, F.avg).alias(out) for c, out in pooled.items()],
     )
 
 
@@ -181,11 +215,12 @@ def resample_uniform(samples: DataFrame, hz: int = SAMPLE_HZ) -> DataFrame:
     last_tick = F.when(F.col("next_time").isNull(), F.floor(t / period) * period).otherwise(
         F.ceil(tn / period) * period - period
     )
-    tick_range = F.when(
-        first_tick <= last_tick,
-        F.sequence(first_tick.cast("long"), last_tick.cast("long"), F.lit(period).cast("long")),
-    ).otherwise(F.array().cast("array<bigint>"))
-    ticks = seq.withColumn("_tick", F.explode(tick_range))
+    # Ticks are made an hour at a time, so a gap of weeks never becomes one array.
+    hour = period * 3600 * hz
+    hours = F.when(first_tick <= last_tick, F.sequence(first_tick.cast("long"), last_tick.cast("long"), F.lit(hour).cast("long")))
+    spans = seq.withColumn("_last", last_tick.cast("long")).withColumn("_from", F.explode(hours))
+    until = F.least(F.col("_last"), F.col("_from") + F.lit(hour - period))
+    ticks = spans.withColumn("_tick", F.explode(F.sequence(F.col("_from"), until, F.lit(period).cast("long"))))
     use_next = F.col("next_time").isNotNull() & ((F.col("_tick") - t) > (tn - F.col("_tick")))
     return ticks.select(
         "subject_id",

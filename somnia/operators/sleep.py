@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnia.operators.timeline import SOURCE_COLUMNS
+from somnia.functions.time import noon_date, to_micros
+from somnia.operators.timeline import EPOCH_SECONDS, LAB_DAY_HOURS, SOURCE_COLUMNS
 
 MINUTES_PER_EPOCH = 0.5
 METRICS = ["tst", "seef", "sol", "waso"]
@@ -64,3 +65,87 @@ def sleep_summary(
         (F.timestamp_diff("SECOND", F.col("_first"), F.col("_onset")) / 60.0).cast("double").alias("sol"),
         waso.cast("double").alias("waso"),
     )
+
+
+def nights_within(nights: DataFrame, periods: DataFrame) -> DataFrame:
+    """Nights that lie in one enrolment period of their subject, without the period's lab day.
+
+    A night fits some period exactly when the latest end among the periods
+    that start by lights-off comes late enough, so a running maximum over both
+    tables in time order decides it without pairing nights with periods.
+    """
+    starts = periods.select("subject_id", F.col("start_timestamp").alias("_at"), F.lit(0).alias("_kind"), F.col("end_timestamp").alias("_end"))
+    moving = nights.where(F.col("lights_off") < F.col("lights_on"))
+    both = moving.select("subject_id", F.col("lights_off").alias("_at"), F.lit(1).alias("_kind"), "lights_off", "lights_on").unionByName(starts, allowMissingColumns=True)
+    until = F.max("_end").over(Window.partitionBy("subject_id").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0))
+    fits = F.col("lights_on") <= F.timestamp_add("HOUR", F.lit(-LAB_DAY_HOURS), F.col("_until"))
+    return both.withColumn("_until", until).where((F.col("_kind") == 1) & fits).select("subject_id", "lights_off", "lights_on")
+
+
+def regularity(nights: DataFrame, epochs: DataFrame, sources: dict[str, str]) -> DataFrame:
+    """Mean and sample deviation of event times over nights: (subject_id, source, event, n_nights, mean_minutes, sd_minutes).
+
+    ``epochs`` are the epochs of each night with a 0/1 column per source.  The
+    diary's events are lights_off and wake, a scorer's are the onset of its
+    first sleep epoch and the end of its last; a night in which it saw no
+    sleep doesn't count for it.
+    """
+    night = ["subject_id", "lights_off", "lights_on"]
+    asleep = {s: F.when(F.col(c) == 1, F.col("epoch_ts")) for s, c in sources.items()}
+    found = epochs.groupBy(*night).agg(*[F.min(t).alias(f"{s}_onset") for s, t in asleep.items()], *[F.max(t).alias(f"{s}_last") for s, t in asleep.items()])
+
+    def event(source, name, at):
+        return F.struct(F.lit(source).alias("source"), F.lit(name).alias("event"), at.alias("at"))
+
+    diary = nights.select(*night, F.explode(F.array(event("diary", "lights_off", F.col("lights_off")), event("diary", "wake", F.col("lights_on")))).alias("e"))
+    end = lambda s: F.timestamp_add("SECOND", F.lit(EPOCH_SECONDS), F.col(f"{s}_last"))
+    scored = [e for s in sources for e in (event(s, "onset", F.col(f"{s}_onset")), event(s, "wake", end(s)))]
+    events = diary.unionByName(found.select(*night, F.explode(F.array(*scored)).alias("e"))).where(F.col("e.at").isNotNull())
+    noon = F.timestamp_add("HOUR", F.lit(12), noon_date("lights_off").cast("timestamp_ntz"))
+    minutes = (to_micros(F.col("e.at")) - to_micros(noon)) / 60e6
+    return events.groupBy("subject_id", "e.source", "e.event").agg(
+        F.count(F.lit(1)).alias("n_nights"), F.avg(minutes).alias("mean_minutes"), F.stddev_samp(minutes).alias("sd_minutes")
+    )
+
+
+def uncovered_pieces(naps: DataFrame) -> DataFrame:
+    """Each nap without the time that earlier naps of its day cover: (subject_id, day, lights_off, lights_on).
+
+    Every nap keeps its row; one that is covered whole comes back with equal ends.  The day is that of the nap's lights-off.
+    """
+    dated = naps.withColumn("day", F.to_date("lights_off"))
+    earlier = Window.partitionBy("subject_id", "day").orderBy("lights_off", "lights_on").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.least(F.greatest("lights_off", F.max("lights_on").over(earlier)), "lights_on")
+    return dated.select("subject_id", "day", start.alias("lights_off"), "lights_on")
+
+
+def nap_minutes(pieces: DataFrame, epochs: DataFrame, sources: dict[str, str]) -> DataFrame:
+    """Naps per subject and day, the minutes they cover, and the sleep each source found in them.
+
+    A source's minutes are NULL where it scored none of the epochs.
+    """
+    day = ["subject_id", "day"]
+    length = (to_micros("lights_on") - to_micros("lights_off")) / 60e6
+    naps = pieces.groupBy(*day).agg(F.count(F.lit(1)).alias("n_naps"), F.sum(length).alias("nap_minutes"))
+    slept = [F.when(F.count(c) > 0, F.count_if(F.col(c) == 1) * MINUTES_PER_EPOCH).alias(f"{s}_minutes") for s, c in sources.items()]
+    return naps.join(epochs.groupBy(*day).agg(*slept), day, "left")
+
+
+def wear_time(epochs: DataFrame) -> DataFrame:
+    """Minutes worn, not worn, longest stretch not worn and model sleep while not worn, per subject and noon-to-noon day.
+
+    Epochs 30 s apart form a stretch; a day holds few enough of them to number in one window.
+    """
+    step = EPOCH_SECONDS * 1_000_000
+    us = to_micros("epoch_ts")
+    part = ["subject_id", "noon_day", "_phase", "worn"]
+    e = epochs.select("subject_id", noon_date("epoch_ts").alias("noon_day"), F.pmod(us, F.lit(step)).alias("_phase"), F.floor(us / step).alias("_tick"), "worn", "pred")
+    stretch = F.col("_tick") - F.row_number().over(Window.partitionBy(*part).orderBy("_tick"))
+    runs = e.withColumn("_stretch", stretch).groupBy(*part, "_stretch").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pred") == 1).alias("slept"))
+    off = lambda c: F.when(~F.col("worn"), F.col(c)).otherwise(0)
+    return runs.groupBy("subject_id", "noon_day").agg(
+        (F.sum(F.when(F.col("worn"), F.col("n")).otherwise(0)) * MINUTES_PER_EPOCH).alias("wear_minutes"),
+        (F.sum(off("n")) * MINUTES_PER_EPOCH).alias("nonwear_minutes"),
+        (F.max(off("n")) * MINUTES_PER_EPOCH).alias("longest_nonwear_minutes"),
+        (F.sum(off("slept")) * MINUTES_PER_EPOCH).alias("false_sleep_minutes"),
+    )

@@ -13,6 +13,7 @@ from somnia.sources.predictions import current_predictions
 
 EPOCH_SECONDS = 30
 LAB_DAY_HOURS = 24
+HOUR_SECONDS = 3600
 
 
 def valid_periods(participation: DataFrame) -> DataFrame:
@@ -144,6 +145,24 @@ TIMELINE_COLUMNS = [
 SOURCE_COLUMNS = {"model": "pred", "biobank": "biobank_sleep", "psg": "psg_sleep", "aws": "aws_sleep"}
 
 
+def hours_of(intervals: DataFrame) -> DataFrame:
+    """Each interval once for every clock hour it touches (``_hour``); those that don't move forward vanish."""
+    last = F.timestamp_add("MICROSECOND", F.lit(-1), F.col("lights_on"))
+    hours = F.sequence(floor_seconds("lights_off", HOUR_SECONDS), floor_seconds(last, HOUR_SECONDS), F.make_dt_interval(F.lit(0), F.lit(1)))
+    return intervals.where(F.col("lights_on") > F.col("lights_off")).withColumn("_hour", F.explode(hours))
+
+
+def epochs_inside(epochs: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Every pair of an epoch and an interval of its subject with ``lights_off <= epoch_ts < lights_on``.
+
+    Intervals are joined by subject and clock hour, and broadcast under a
+    checked size, so epochs usually stay where they are.
+    """
+    e = epochs.withColumn("_hour", floor_seconds("epoch_ts", HOUR_SECONDS))
+    inside = e.join(bounded_broadcast(hours_of(intervals)), ["subject_id", "_hour"])
+    return inside.where((F.col("lights_off") <= F.col("epoch_ts")) & (F.col("epoch_ts") < F.col("lights_on"))).drop("_hour")
+
+
 def tag_nights(epochs: DataFrame, nights: DataFrame) -> DataFrame:
     """Tag each epoch with the diary night it falls in (interval mode).
 
@@ -162,21 +181,14 @@ def tag_nights(epochs: DataFrame, nights: DataFrame) -> DataFrame:
     numbers, one row per night, are broadcast back.  ``epochs`` must be
     unique on (subject_id, epoch_ts).
     """
-    hour_us = 3600
-    n = nights.where(F.col("lights_on") > F.col("lights_off")).select(
+    n = hours_of(nights).select(
         F.col("subject_id").alias("_n_subject"),
-        F.explode(
-            F.sequence(
-                floor_seconds("lights_off", hour_us),
-                floor_seconds(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("lights_on")), hour_us),
-                F.make_dt_interval(F.lit(0), F.lit(1)),
-            )
-        ).alias("_n_hour"),
+        F.col("_hour").alias("_n_hour"),
         F.col("lights_off").alias("_n_off"),
         F.col("lights_on").alias("_n_on"),
     )
     n = bounded_broadcast(n)
-    e = epochs.withColumn("_hour", floor_seconds("epoch_ts", hour_us))
+    e = epochs.withColumn("_hour", floor_seconds("epoch_ts", HOUR_SECONDS))
     inside = (
         (e["subject_id"] == n["_n_subject"])
         & (e["_hour"] == n["_n_hour"])

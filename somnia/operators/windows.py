@@ -132,6 +132,15 @@ def subject_folds(subjects: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def shuffled_folds(subjects: DataFrame, k: int = 3, seed: int = 12345) -> DataFrame:
+    """Whole subjects in ``k`` folds after a shuffle by a hash of seed and id; sizes differ by at most one, larger first.
+
+    The order depends on nothing but the ids and the seed.
+    """
+    drawn = Window.orderBy(F.xxhash64(F.lit(seed), "subject_id"), "subject_id")
+    return subjects.select("subject_id").distinct().withColumn("fold", F.ntile(k).over(drawn).cast("int"))
+
+
 def every_nth_subject(subjects: DataFrame, n: int = 5) -> DataFrame:
     """The n-th, 2n-th, ... subject in sorted order (the default held-out set)."""
     return subject_ranks(subjects).where(F.pmod(F.col("subject_rank"), F.lit(n)) == 0).select("subject_id")

@@ -54,6 +54,54 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return ev.classification_report(counts, ["source"])
 
 
+def scorer_epoch_agreement_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement with lab labels per scorer and clock hour, with the share of missed and of false sleep."""
+    pairs = _scorer_pairs(inputs.timeline(spark, folder)).withColumn("hour", F.hour("epoch_ts"))
+    counts = ev.confusion_counts(pairs, ["source", "hour"]).where("n > 0")
+    pct = lambda count: 100.0 * count / F.col("n")
+    return counts.select(
+        "source",
+        "hour",
+        F.col("n").alias("n_epochs"),
+        pct(F.col("tp") + F.col("tn")).alias("agree_pct"),
+        pct(F.col("fn")).alias("missed_sleep_pct"),
+        pct(F.col("fp")).alias("false_sleep_pct"),
+    )
+
+
+def model_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Macro F1 and kappa of the model and the third-party baseline on the same night epochs, per subject and overall.
+
+    Only epochs that both scored, that have a lab label and whose model score
+    is out-of-fold count, so the model never trained on them.
+    """
+    tl = inputs.night_timeline(spark, folder, exclude_lab_day=False)
+    both = tl.where("episode_id > 0 and psg_sleep is not null and pred is not null and biobank_sleep is not null and is_cv_prediction")
+    truth, cells = F.col("psg_sleep"), {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
+    counts = [
+        F.count_if((truth == t) & (F.col(column) == p)).alias(f"{who}_{cell}")
+        for who, column in (("model", "pred"), ("baseline", "biobank_sleep"))
+        for cell, (t, p) in cells.items()
+    ]
+    rows = both.rollup("subject_id").agg(F.count(F.lit(1)).alias("n_epochs"), *counts)
+
+    def quality(who: str) -> tuple[F.Column, F.Column]:
+        tp, fp, fn, tn = (F.col(f"{who}_{cell}") for cell in cells)
+        f1 = (ev.class_values(tp, fp, fn)["f1"] + ev.class_values(tn, fn, fp)["f1"]) / 2.0
+        return f1, ev.kappa(tp, fp, fn, tn)
+
+    (model_f1, model_kappa), (baseline_f1, baseline_kappa) = quality("model"), quality("baseline")
+    return rows.select(
+        "subject_id",
+        "n_epochs",
+        model_f1.alias("model_f1"),
+        baseline_f1.alias("baseline_f1"),
+        (model_f1 - baseline_f1).alias("f1_gain"),
+        model_kappa.alias("model_kappa"),
+        baseline_kappa.alias("baseline_kappa"),
+    )
+
+
 def positive_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of sleep among lab labels and among model predictions, per subject and overall."""
     return (

@@ -13,6 +13,7 @@ from somnia.operators.timeline import (
 )
 from somnia.operators.timeline import exclude_lab_day as drop_lab_day
 from somnia.sources import diary as diary_src
+from somnia.session import materialize
 from somnia.sources import labels
 from somnia.tables import read_table
 
@@ -58,6 +59,11 @@ def timeline(spark: SparkSession, folder: str, epochs: DataFrame | None = None)
     )
 
 
+def scored_epochs(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Some columns of the timeline, computed once and kept, for jobs that read it several times."""
+    return materialize(timeline(spark, folder).select("subject_id", "epoch_ts", *columns))
+
+
 def night_timeline(spark: SparkSession, folder: str, exclude_lab_day: bool = True) -> DataFrame:
     """Timeline epochs tagged with diary nights; the lab day is removed first when asked."""
     g = grid(spark, folder)

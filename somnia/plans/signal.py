@@ -19,6 +19,11 @@ def convert_device_files(spark: SparkSession, folder: str) -> DataFrame:
     return sig.convert_to_epochs(_samples(spark, folder))
 
 
+def mean_pooled_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings -> normalised 30 s epochs of block means with the vector norm, the second model's input."""
+    return sig.mean_pooled_epochs(_samples(spark, folder))
+
+
 def sample_epoch_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Which readings form each 3000-sample epoch: time range, files and NaN readings per epoch."""
     return sig.epoch_assignment_summary(_samples(spark, folder))

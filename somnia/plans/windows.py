@@ -37,11 +37,16 @@ def window_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return w.select("subject_id", "central_epoch_id", "label", win.feature_matrix(w).alias("features"))
 
 
-def aws_labelled_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows chosen by lab-label presence but labelled with the actigraphy state of the centre minute."""
+def windows_with_both_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Lab-labelled windows whose centre minute has an actigraphy state too (``aws_sleep``)."""
     w = labelled_windows(spark, folder).withColumn("minute_ts", floor_to_minute("central_epoch_ts"))
     aws = inputs.aws_labels(spark, folder).where(F.col("aws_sleep").isNotNull())
-    return w.join(aws.select("subject_id", "minute_ts", "aws_sleep"), ["subject_id", "minute_ts"]).select(
+    return w.join(aws.select("subject_id", "minute_ts", "aws_sleep"), ["subject_id", "minute_ts"])
+
+
+def aws_labelled_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows chosen by lab-label presence but labelled with the actigraphy state of the centre minute."""
+    return windows_with_both_labels(spark, folder).select(
         "subject_id",
         "central_epoch_id",
         "central_epoch_ts",
@@ -76,6 +81,16 @@ def subject_folds(spark: SparkSession, folder: str) -> DataFrame:
     return win.subject_folds(inputs.psg_labels(spark, folder), 3)
 
 
+def search_folds(spark: SparkSession, folder: str, k: int = 3, seed: int = 12345) -> DataFrame:
+    """Shuffled folds of the lab-labelled subjects without the test subjects, for a model search.
+
+    Cohorts have neighbouring ids; the shuffle spreads them over the folds.
+    """
+    subjects = inputs.psg_labels(spark, folder).select("subject_id").distinct()
+    test = win.every_nth_subject(subjects, HOLDOUT_EVERY)
+    return win.shuffled_folds(subjects.join(test, "subject_id", "left_anti"), k, seed)
+
+
 def holdout_split(spark: SparkSession, folder: str, test_subjects: list[str] | None = None) -> DataFrame:
     """Per subject, whether its labelled windows are test or train, with the window count.
 

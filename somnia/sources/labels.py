@@ -130,6 +130,11 @@ def baseline_times(scores: DataFrame) -> DataFrame:
     )
 
 
+def baseline_subjects(scores: DataFrame) -> DataFrame:
+    """Subjects with any third-party score row."""
+    return scores.select(text_between("file_name", BASELINE_PREFIX, BASELINE_SUFFIX).alias("subject_id")).distinct()
+
+
 def unparsed_baseline_times(scores: DataFrame) -> DataFrame:
     """Per file: rows, rows whose time text can't be read and so have no place on the grid, and one such text."""
     bad = ~F.coalesce(F.col("time").rlike(BASELINE_WALL), F.lit(False))
