@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.llm.components import compact, connected_components
@@ -79,10 +79,29 @@ def _units(width: int):
     return run
 
 
+def _bags_of(named: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The bags of the documents in ``named``: (doc_id, units)."""
+    return materialize(only(docs, named).dropDuplicates(["doc_id"]).mapInArrow(_units(width), "doc_id long, units array<long>"))
+
+
+def _rare_units(named: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
+    """For each document so many of its rarest shingles that any two similar ones share one: (doc_id, bucket).
+
+    Similar documents share at least ``similarity`` of either bag.  With both
+    bags in the same order, the shared part can't lie wholly behind the first
+    ``size - similarity * size + 1`` shingles.  Rare ones come first, so
+    documents that only have a common passage in common don't meet.
+    """
+    each = _bags_of(named, docs, width).select("doc_id", F.size("units").alias("size"), F.explode("units").alias("bucket"))
+    often = each.groupBy("bucket").agg(F.count("*").alias("often"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "bucket"))
+    first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
+    return each.join(often, "bucket").withColumn("rank", rank).where((F.col("rank") <= first) & (F.col("often") > 1)).select("doc_id", "bucket")
+
+
 def _links(pairs: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
     """The pairs (a, b) whose bags are similar enough, checked on whole texts."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    units = materialize(only(docs, named).dropDuplicates(["doc_id"]).mapInArrow(_units(width), "doc_id long, units array<long>"))
+    units = _bags_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, width)
     side = lambda name: units.select(F.col("doc_id").alias(name), F.col("units").alias(f"{name}_units"))
     shared = F.size(F.array_intersect("a_units", "b_units"))
     total = F.size("a_units") + F.size("b_units") - shared
@@ -100,8 +119,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     Bags that are equal count as one document until the end.  A bucket is first
     compared with its most central document, which joins most of a large group
     at a cost of one comparison for each member.  After a few such rounds, the
-    members that are still apart from their bucket's largest component are
-    compared with all others in it, so no link in a bucket is left out.
+    documents of buckets that are still apart are dealt anew by their rarest
+    shingles, of which similar ones always share one.  There, those outside a
+    shingle's largest component are compared with all others, so no link
+    between them is left out.
 
     Letter case and punctuation don't count.  A document without words (or
     without text) is a group of its own.  Rows that repeat a doc_id are one
@@ -136,6 +157,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
             found = open_rows.join(centre, "bucket").where(alike)
             open_rows = open_rows.join(centre.select("bucket", F.col("other").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         else:
+            open_docs = materialize(open_rows.select("doc_id", "size", "component").distinct())
+            open_rows = materialize(open_docs.join(_rare_units(open_docs, texts, similarity, width), "doc_id"))
             sizes = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top")).select("bucket", F.col("top.component").alias("top"))
             apart = open_rows.join(largest, "bucket").where("component <> top")

@@ -83,6 +83,16 @@ def test_near_duplicates_against_all_pairs(spark):
     assert {r.doc_id for r in found if r.kept} == set(group)
 
 
+def test_documents_with_a_common_passage_meet_by_what_is_rare(spark):
+    rng = random.Random(8)
+    passage = words(rng, 60)
+    texts = [f"{passage} {words(rng, 60, 10**9)}" for _ in range(40)]
+    docs = table(spark, [(i, t, "en", "a") for i, t in enumerate([*texts, *(f"{t} more" for t in texts[:5])])])
+    rare = near_duplicates._rare_units(docs.select("doc_id"), docs, 0.8, 5)
+    met = rare.alias("a").join(rare.alias("b"), "bucket").where("a.doc_id < b.doc_id").select("a.doc_id", "b.doc_id").distinct()
+    assert sorted(map(tuple, met.collect())) == [(i, 40 + i) for i in range(5)]
+
+
 def test_one_row_of_a_repeated_document_stays(odd):
     kept = [r.doc_id for r in near_duplicates.drop_near_duplicates(odd).collect()]
     assert sorted(x for x in kept if x is not None) == [1, 3, 4, 5, 6, 7, 8, 9]
