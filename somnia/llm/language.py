@@ -183,8 +183,14 @@ def predict_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents without those that have no letters or in which no language holds ``least`` of the words; rows without doc_id stay."""
-    rejected = predict_language(docs).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    """The documents without those that have no letters or in which no language holds ``least`` of the words; rows without doc_id stay.
+
+    If there is nothing to learn from, every text with a letter stays.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}"))
+    rejected = predict_language(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     return without(docs, rejected.where("doc_id is not null"))
 
 

@@ -195,6 +195,12 @@ def test_words_of_a_text_that_changes_language(spark):
     assert (names[:switch] == "de").mean() > 0.9 and (names[switch:] == "en").mean() > 0.9
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    texts = {1: "a clean text", 2: "ein sauberer Text", 3: "12 34", 4: None, 5: "", 6: "чистый текст"}
+    kept = language.keep_known_languages(table(spark, [(i, t, None, "a") for i, t in texts.items()]))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
+
+
 def digest(found):
     kinds = list(found)
     order = sorted((a, kinds.index(k), b) for k, spans in found.items() for a, b in spans)
