@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.llm.tables import read_corpus, without
+from somnia.llm.tables import by_key, read_corpus, without_keys
 from somnia.llm.words import Words, chunks, mix, split_words
 
 #: Labelled documents of each language that the model learns from, at most.
@@ -159,13 +159,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def train(docs: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit a model on up to ``sample`` labelled documents of each language, none of them held out.
 
-    The sample is drawn by a hash of doc_id; only it comes to the driver.
+    The sample is drawn by a hash of doc_id, or of the text where that is missing; only it comes to the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    draw = F.pmod(drawn, F.lit(1 << 30)) / (1 << 30)
     likely = labelled.join(F.broadcast(counts), "lang").where(draw * F.col("n") < 2 * sample)
-    picked = likely.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("doc_id").alias("h"), "text"))).alias("found"))
+    picked = likely.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(drawn.alias("h"), "text"))).alias("found"))
     rows = picked.select("lang", F.explode(F.slice("found", 1, sample)).alias("one")).select("lang", "one.text").orderBy("lang", "text").collect()
     return fit_model([r.text for r in rows], [r.lang for r in rows])
 
@@ -183,15 +184,15 @@ def predict_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents without those that have no letters or in which no language holds ``least`` of the words; rows without doc_id stay.
+    """The documents without those that have no letters or in which no language holds ``least`` of the words.
 
-    If there is nothing to learn from, every text with a letter stays.
+    Each text is judged by itself, whatever its doc_id.  If there is nothing to
+    learn from, every text with a letter stays.
     """
     model = train(docs)
     if not model.languages:
-        return docs.where(F.col("doc_id").isNull() | F.col("text").rlike(r"\p{L}"))
-    rejected = predict_language(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-    return without(docs, rejected.where("doc_id is not null"))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return without_keys(docs, predict_language(by_key(docs), model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

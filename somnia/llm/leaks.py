@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from somnia.llm.tables import read_corpus, whole_text, without
+from somnia.llm.tables import by_key, read_corpus, whole_text, without_keys
 from somnia.llm.words import BASE, INVERSE, chunks, powers, shingles, split_words
 
 #: Bytes of benchmark text that are held against the whole corpus at once.
@@ -132,8 +132,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item; options are those of ``benchmark_leaks``."""
-    return without(docs, benchmark_leaks(docs, benchmark, **options))
+    """The documents that hold no benchmark item, each judged by its own text; options are those of ``benchmark_leaks``."""
+    return without_keys(docs, benchmark_leaks(by_key(docs), benchmark, **options))
 
 
 def leaked_benchmark(spark: SparkSession, folder: str) -> DataFrame:

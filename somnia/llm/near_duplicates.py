@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from somnia.llm.components import compact, connected_components
 from somnia.llm.darts import signatures
-from somnia.llm.tables import only, read_corpus, without
+from somnia.llm.tables import by_key, document_key, only, read_corpus, without, without_keys
 from somnia.llm.words import chunks, mix, shingles, split_words
 from somnia.session import materialize
 
@@ -179,16 +179,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The documents with one left of each group of near duplicates; rows without doc_id stay.
+    """The documents with one left of each group of near duplicates, that with the lowest doc_id.
 
-    Options are those of ``near_duplicate_groups``.  Of rows that repeat a doc_id one stays.
+    Options are those of ``near_duplicate_groups``.  Where a doc_id is missing
+    or repeated, a document is its doc_id with its text: different texts are
+    compared like any others, and of equal rows one stays.
     """
-    groups = near_duplicate_groups(docs, **options)
-    kept = without(docs, groups.where("not kept"))
-    repeated = not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty()
-    if not repeated:
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return without(docs, near_duplicate_groups(docs, **options).where("not kept"))
+    groups = near_duplicate_groups(by_key(docs), **options).where("group_size > 1").select(F.col("doc_id").alias("document_key"), "group_id")
+    members = materialize(groups.join(docs.select(document_key().alias("document_key"), "doc_id").distinct(), "document_key"))
+    first = members.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_key")).alias("first"))
+    dropped = without(members, first.select("first.document_key"), "document_key")
+    return without_keys(docs, dropped.select(F.col("document_key").alias("doc_id"))).dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

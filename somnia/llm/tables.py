@@ -25,6 +25,22 @@ def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFra
     return docs.join(bounded_broadcast(dropped.select(key).distinct()), key, "left_anti").select(*docs.columns)
 
 
+def document_key() -> Column:
+    """A number for a row's doc_id and text together, so that ids which are missing or given twice still tell documents apart."""
+    return F.xxhash64("doc_id", "text")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """All texts with their ``document_key`` in place of doc_id: (doc_id, text)."""
+    return docs.select(document_key().alias("doc_id"), "text")
+
+
+def without_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose ``document_key`` isn't a doc_id of ``dropped``, which was made from ``by_key``."""
+    keyed = docs.withColumn("document_key", document_key())
+    return without(keyed, dropped.select(F.col("doc_id").alias("document_key")), "document_key").select(*docs.columns)
+
+
 def only(docs: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows whose key is in ``wanted``, by the same kind of join as ``without``."""
     return docs.join(bounded_broadcast(wanted.select(key).distinct()), key, "left_semi").select(*docs.columns)

@@ -201,6 +201,20 @@ def test_texts_stay_when_no_language_can_be_learned(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 6]
 
 
+def test_filters_judge_each_text_whatever_its_id(spark):
+    rng = random.Random(4)
+    clean, item = [words(rng, 60) for _ in range(4)], words(rng, 40)
+    near = f"{clean[0]} more"
+    rows = [(1, clean[0]), (1, clean[1]), (None, clean[2]), (None, clean[3]), (2, near), (None, near), (1, item), (None, item), (1, "12 34"), (None, "12 34")]
+    docs = table(spark, [(i, t, "en", "a") for i, t in rows])
+    found = lambda kept: sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    rest = lambda *dropped: sorted((r for r in rows if r[1] not in dropped), key=str)
+    assert found(language.keep_known_languages(docs)) == rest("12 34")
+    assert found(leaks.drop_leaks(docs, spark.createDataFrame([(9, item)], "item_id long, text string"))) == rest(item)
+    once = near_duplicates.drop_near_duplicates(docs.where("text <> '12 34'"))
+    assert found(once) == sorted([*rows[:4], (1, item)], key=str)
+
+
 def digest(found):
     kinds = list(found)
     order = sorted((a, kinds.index(k), b) for k, spans in found.items() for a, b in spans)
