@@ -8,7 +8,7 @@ as checksums and example keys, is on an allow-list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.llm.spans import Pattern, apart_from, find_spans, span_report
@@ -27,14 +27,20 @@ CANDIDATE = Pattern("(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", "[A-Za-z0-9+/
 WINDOW = 20
 #: Bits a character that a window needs, by the characters of the whole string: first that matches.
 #: 20 random characters come to about 3.4 bits in hex and 4.0 in base 64; strings of words and numbers stay below 3.5.
-CLASSES = {"[0-9]*[+/_=-]*[0-9+/_=-]*": None, "[A-Za-z+/_=-]*": None, "[0-9a-f]*|[0-9A-F]*": 3.0, ".*": 3.7}
+#: Long words reach 3.82 (German compounds), while 32 random letters in mixed case nearly always pass 3.85.
+CLASSES = {"[0-9]*[+/_=-]*[0-9+/_=-]*": None, "[A-Za-z+/_=-]*": 3.85, "[0-9a-f]*|[0-9A-F]*": 3.0, ".*": 3.7}
+#: Words joined by capitals, as in names of classes.
+JOINED = "[A-Za-z]?[a-z]{2,}([A-Z][a-z]{2,})+"
+#: What is judged of a string: of one without digits each unbroken run of letters, so that joined words don't count as random.
+JUDGED = f"""IF(match RLIKE '^[A-Za-z+/_=-]*$',
+    filter(regexp_extract_all(match, '[A-Za-z]{{{WINDOW},}}', 0), run -> NOT run RLIKE '^{JOINED}$'), array(match))"""
 #: Random strings that give nothing away, as patterns of the string and of the text before it.
 HARMLESS = ["[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", ".*(?i:example|sample|dummy).*"]
 HARMLESS_AFTER = ["(?i)(sha-?(1|256|512)|md5|checksum|digest|commit|integrity)[\"']?[ :=-]*$"]
 
 
-def peak_entropy(string: str) -> Column:
-    """The highest entropy of any window of a column's string, in bits a character."""
+def peak_entropy(string: str) -> str:
+    """The highest entropy of any window of a string, in bits a character, as an SQL expression."""
     term = "({0} * log2(greatest({0}, 1)))"
     count = "element_at(state.counts, {0} + 1)"
     char = "least(ascii(substr({0}, {1}, 1)), 127)"
@@ -53,10 +59,8 @@ def peak_entropy(string: str) -> Column:
                 - {term.format("d.before_new")} + {term.format("(d.before_new + 1)")},
             'least', state.least))[0]"""
     noted = f"transform(array({step}), s -> named_struct('counts', s.counts, 'load', s.load, 'least', IF(i >= {WINDOW}, least(s.least, s.load), s.least)))[0]"
-    return F.expr(
-        f"""aggregate(sequence(1, length({string})), named_struct('counts', array_repeat(0, 128), 'load', 0D, 'least', 1e9D),
-            (state, i) -> {noted}, state -> greatest(log2({WINDOW}) - state.least / {WINDOW}, 0D))"""
-    )
+    return f"""aggregate(sequence(1, length({string})), named_struct('counts', array_repeat(0, 128), 'load', 0D, 'least', 1e9D),
+        (state, i) -> {noted}, state -> greatest(log2({WINDOW}) - state.least / {WINDOW}, 0D))"""
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -66,8 +70,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     access keys, and hex strings of 24 characters or more.  ``spans`` also has
     those of kind ``entropy``: strings of 20 characters or more with a window
     above the limit of their character class, unless they are on the allow-list
-    or overlap a base span.  Strings of letters only or digits only aren't
-    judged.  A missing text counts as empty; repeated rows and rows without
+    or overlap a base span.  Strings of digits only aren't judged, nor are words
+    joined by separators or capitals.  A missing text counts as empty; repeated rows and rows without
     doc_id get a row each.
     """
     found = find_spans(docs, BASE | {"entropy": CANDIDATE})
@@ -80,7 +84,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     for pattern in HARMLESS_AFTER:
         harmless |= F.col("before").rlike(pattern)
     placed = kept.withColumn("apart", apart_from(kept, base)).withColumn("limit", limit)
-    judged = F.when(F.col("apart") & (F.col("limit") < 99) & ~harmless, peak_entropy("match") >= F.col("limit"))
+    judged = F.when(F.col("apart") & (F.col("limit") < 99) & ~harmless, F.expr(f"exists({JUDGED}, run -> {peak_entropy('run')} >= limit)"))
     spans = placed.withColumn("base", base).where(F.col("base") | F.coalesce(judged, F.lit(False)))
     return span_report(docs, spans, list(BASE))
 

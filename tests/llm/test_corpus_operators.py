@@ -275,6 +275,19 @@ def test_entropy_finds_random_strings_only(spark):
     assert found == {1: "entropy:4:28", 2: "", 3: "", 4: "hex:0:32", 5: ""}
 
 
+def test_entropy_of_letters_only(spark):
+    key = "qWzKxLmXtRbVwYsPdNfHgJcTuEoAiBvQ"  # made up for the test
+    texts = {
+        1: f"key {key} end",
+        2: f"KEY={key}",
+        3: "Donaudampfschifffahrtsgesellschaft Kraftfahrzeughaftpflichtversicherung",
+        4: "the-quick-brown-fox/jumps_over-the-lazy-dog",
+        5: "org/UncaughtExceptionHandlerFactory",
+    }
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(table(spark, [(i, t, None, None) for i, t in texts.items()])).collect()}
+    assert found == {1: "entropy:4:36", 2: "entropy:0:36", 3: "", 4: "", 5: ""}
+
+
 def test_sliding_entropy_matches_its_definition(spark):
     strings = ["abcdefghijklmnopqrstuvwxyz0123", "aaaaaaaaaaaaaaaaaaaaaaaaab1", "q9Zk3LmX7tRb2VwY8sPd4NfHq9q9q9q9q9"]
 
@@ -282,7 +295,7 @@ def test_sliding_entropy_matches_its_definition(spark):
         windows = [Counter(s[k : k + 20]) for k in range(len(s) - 19)]
         return max(-sum(n / 20 * np.log2(n / 20) for n in w.values()) for w in windows)
 
-    found = spark.createDataFrame([(s,) for s in strings], "match string").select(secrets.peak_entropy("match")).collect()
+    found = spark.createDataFrame([(s,) for s in strings], "match string").selectExpr(secrets.peak_entropy("match")).collect()
     assert [r[0] for r in found] == pytest.approx([peak(s) for s in strings])
 
 
