@@ -72,12 +72,18 @@ def along_curve(docs: DataFrame, dimensions: tuple[str, ...], shards: int, bits:
     as empty, a missing doc_id comes first, repeated rows each keep a slot.
     Only these few numbers are sorted, not the texts.
     """
+    return _placed(docs, dimensions, shards, bits)
+
+
+def _placed(docs: DataFrame, dimensions: tuple[str, ...], shards: int, bits: int, carried: tuple[Column, ...] = ()) -> DataFrame:
+    """The columns of ``along_curve``, then those ``carried`` along from each row."""
     place = F.pandas_udf(lambda *axes: pd.Series(hilbert_index(np.stack([a.to_numpy() for a in axes], axis=1), bits)), "long")
     rows = docs.select(
         "doc_id",
         (F.octet_length(whole_text()) + 1).cast("long").alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         place(*_quantised(docs, dimensions, bits)).alias("curve"),
+        *carried,
     )
     order = ["curve", "doc_id", "text_crc32", "size"]
     ranged = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()))
@@ -89,15 +95,18 @@ def along_curve(docs: DataFrame, dimensions: tuple[str, ...], shards: int, bits:
     first = F.col("shard") * small + F.least(F.col("shard"), F.lit(longer))
     return (
         placed.withColumn("shard", shard.cast("int"))
-        .select("doc_id", "size", "text_crc32", "curve", "shard", (position - first).cast("long").alias("slot"))
+        .select("doc_id", "size", "text_crc32", "curve", "shard", (position - first).cast("long").alias("slot"), *rows.columns[4:])
     )
 
 
-def write_shards(docs: DataFrame, path: str, dimensions: tuple[str, ...], shards: int) -> None:
-    """Write the documents that have a doc_id in one folder for each shard, sorted along the curve."""
-    placed = along_curve(docs, dimensions, shards).select("doc_id", "shard", "slot").where("doc_id is not null").dropDuplicates(["doc_id"])
-    joined = docs.drop("shard", "slot").join(placed, "doc_id")
-    joined.repartition(shards, "shard").sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, dimensions: tuple[str, ...], shards: int, bits: int = 5) -> None:
+    """Write every row in one folder for each shard, sorted along the curve; a column named shard is replaced.
+
+    Whole rows are sorted and kept in the checkpoint folder meanwhile, so those without doc_id or with a repeated one have their own slots.
+    """
+    row = F.struct(*[c for c in docs.columns if c != "shard"]).alias("row")
+    placed = _placed(docs, dimensions, shards, bits, (row,)).select("shard", "slot", "row")
+    placed.repartition(shards, "shard").sortWithinPartitions("shard", "slot").select("row.*", "shard").write.partitionBy("shard").parquet(path)
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:

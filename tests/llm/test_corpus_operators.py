@@ -156,6 +156,14 @@ def test_shards_are_even_and_gapless(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/shards").where("doc_id is not null").select("doc_id").distinct().count() == 9
 
 
+def test_written_shards_hold_every_row(spark, odd, scratch):
+    docs = odd.unionByName(table(spark, [(7, "another text", "en", "a"), (None, "no id", "en", "a")]))
+    curve_shards.write_shards(docs, f"{scratch}/shards", ("lang", "n_chars"), 4)
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert Counter(map(tuple, written.select(*docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+    assert sorted(r["count"] for r in written.groupBy("shard").count().collect()) == [3, 3, 4, 4]
+
+
 def test_mixture_reaches_its_targets(spark):
     docs = table(spark, [(i, "word " * 20, "en", "big" if i % 10 else "small") for i in range(20_000)])
     mixed = source_mix.mix_sources(docs, weights={"big": 0.5, "small": 0.5})
