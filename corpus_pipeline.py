@@ -39,8 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files and return where each document begins."""
-    return encode_corpus(docs)
+    """Write the token files in the mixture's random order and return where each document begins."""
+    return encode_corpus(docs, by_id=False)
 
 
 STAGES = [

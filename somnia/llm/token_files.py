@@ -165,17 +165,17 @@ def _write(folder: str, tokenizer: str, end_id: int):
     return run
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
-    """Encode every text and write the ids in order of doc_id; returns the list of files (part, path, n_docs, n_tokens).
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, by_id: bool = True) -> DataFrame:
+    """Encode every text and write the ids in order of doc_id, or as the rows come; returns the list of files (part, path, n_docs, n_tokens).
 
-    Each text is followed by ``end_id``; a missing text is only that.  Rows
-    without doc_id come first, repeated rows each are a document.  A file whose
+    Each text is followed by ``end_id``; a missing text is only that.  In order
+    of doc_id, rows without one come first.  Repeated rows each are a document.  A file whose
     task failed and ran again stays in the folder but isn't in the list, so
     read files from the list, which is written to the checkpoint folder.
     ``tokenizer`` is a file that every executor can read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") if by_id else texts
     return materialize(ordered.mapInArrow(_write(folder, tokenizer, end_id), "part long, path string, n_docs long, n_tokens long"))
 
 
@@ -196,10 +196,10 @@ def token_index(files: DataFrame) -> DataFrame:
     return placed.select("path", "before").mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def encode_corpus(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+def encode_corpus(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, by_id: bool = True) -> DataFrame:
     """Write token files below the checkpoint folder and return their index; the default tokenizer is that of TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_index(write_token_files(docs, scratch_path(docs.sparkSession, "tokens"), tokenizer, end_id))
+    return token_index(write_token_files(docs, scratch_path(docs.sparkSession, "tokens"), tokenizer, end_id, by_id))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

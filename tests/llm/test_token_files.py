@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from somnia.llm import token_files
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -33,6 +34,13 @@ def test_empty_table_and_missing_ids(spark):
     assert token_files.encode_corpus(docs.limit(0), PATH).collect() == []
 
 
+def test_pipeline_keeps_the_order_of_the_mixture(spark, scratch):
+    ids = [5, 1, 4, 1, 5, 2, 1]
+    spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").coalesce(1).write.parquet(f"{scratch}/mixed")
+    index = corpus_pipeline.tokens(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    assert [r.doc_id for r in index.orderBy("start").collect()] == ids
+
+
 def test_words_are_encoded_as_in_their_text():
     rng = random.Random(2)
     pieces = ["a", "The", "é", "é", "'", "s", ".", ",", "!", " ", "\n", "9", "½", "　", "-", "ß", "İ", "Σ"]
