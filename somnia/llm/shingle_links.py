@@ -88,10 +88,10 @@ _SET_FIELDS = "doc_id long, size long, hash long, hash2 long, shingles array<lon
 
 def _with_company(sets: DataFrame, percent: int) -> DataFrame:
     """The documents whose prefixes hold enough shingles that other prefixes hold too; all others have no link."""
-    each = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     smallest = F.ceil(F.col("size") * percent / 100)  # of any set that could be linked
-    return each.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"), F.first("size").alias("size")).where(F.col("shared") >= F.ceil(smallest / 10)).select("doc_id")
+    each = sets.select("doc_id", F.ceil(smallest / 10).cast("int").alias("needed"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    return each.join(common, "shingle").groupBy("doc_id", "needed").agg(F.count("*").alias("shared")).where("shared >= needed").select("doc_id").distinct()
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +187,7 @@ def shingle_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     slim = looks.groupBy("doc_id").agg(F.max(F.struct("size", "hash", "hash2")).alias("s")).select("doc_id", "s.*")
     same = ["size", "hash", "hash2"]
     first = materialize(slim.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")))
-    wanted = materialize(_with_company(looks.join(first, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), percent))
+    wanted = materialize(_with_company(looks, percent).join(first.select("doc_id"), "doc_id", "left_semi"))
     whole = only(texts, wanted).mapInArrow(_sets(width, percent, whole=True), _SET_FIELDS)
     sets = materialize(whole.join(first, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "size", "shingles"))
 
