@@ -25,6 +25,9 @@ from somnia.session import materialize
 #: Cost of comparing two documents for each shingle, where looking at one entry of a shingle's list costs 1.
 COMPARE_COST = 0.1
 
+#: Rounds in which documents are compared with the centres of other components only, before all remaining pairs are matched.
+CENTRAL_ROUNDS = 2
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -125,7 +128,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    asked = only(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    side = lambda name: asked.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     every = F.size("a_set") + F.size("b_set") - shared
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared * 100 >= every * percent).select("a", "b")
@@ -137,16 +141,19 @@ def _in_components(prefixes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _central_pairs(prefixes: DataFrame) -> DataFrame:
-    """Each document with the most central one of its most common prefix shingle.
+    """Each document with the most central one of another component that has its most common prefix shingle.
 
     The centre of a large group of copies has the fewest rare shingles of its
     own, so it has the common one at the earliest place.  One comparison for
     each document joins most of such a group.
     """
-    common = prefixes.groupBy("doc_id").agg(F.max(F.struct("often", "shingle")).alias("top")).select("doc_id", F.col("top.shingle").alias("shingle"))
-    centre = prefixes.groupBy("shingle").agg(F.min(F.struct("place", "doc_id")).alias("c")).select("shingle", F.col("c.doc_id").alias("centre"))
-    pairs = common.join(centre, "shingle").where("doc_id <> centre")
-    return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    common = prefixes.groupBy("doc_id", "component").agg(F.max(F.struct("often", "shingle")).alias("top")).select("doc_id", "component", F.col("top.shingle").alias("shingle"))
+    leaders = prefixes.groupBy("shingle", "component").agg(F.min(F.struct("place", "doc_id")).alias("leader"))
+    centre = leaders.groupBy("shingle").agg(F.min(F.struct("leader", "component")).alias("first"))
+    others = leaders.join(centre, "shingle").where("component <> first.component").groupBy("shingle").agg(F.min("leader").alias("second"))
+    centres = centre.join(others, "shingle").select("shingle", "first", "second")  # a shingle of one component has none
+    met = F.when(F.col("component") == F.col("first.component"), F.col("second.doc_id")).otherwise(F.col("first.leader.doc_id"))
+    return common.join(centres, "shingle").select(F.least("doc_id", met).alias("a"), F.greatest("doc_id", met).alias("b")).distinct()
 
 
 def _matched_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +186,7 @@ def shingle_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
 
     Equal sets count as one document until the end.  A first look by prefixes in random
     order leaves out documents that have no near copy, which are most.  A large
-    group of copies is first joined around its centre, and then only pairs
+    group of copies is first joined around its centres, and then only pairs
     that are still apart are matched, so no link between components is missed.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -192,7 +199,11 @@ def shingle_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     sets = materialize(whole.join(first, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "size", "shingles"))
 
     prefixes = materialize(_prefixes(sets, percent))
-    links = compact(materialize(_alike(_central_pairs(prefixes), sets, percent)))
+    links = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+    for _ in range(CENTRAL_ROUNDS):
+        pairs = compact(materialize(_central_pairs(_in_components(prefixes, links)).join(tried, ["a", "b"], "left_anti")))
+        links = compact(materialize(links.unionByName(_alike(pairs, sets, percent))))
+        tried = tried.unionByName(pairs)
     pairs = compact(materialize(_matched_pairs(_in_components(prefixes, links), percent)))
     links = links.unionByName(_alike(pairs, sets, percent))
 
