@@ -426,3 +426,11 @@ def test_bounded_broadcast_falls_back_to_a_shuffle_join(spark):
     for limit in (0, 100):
         got = sorted(tuple(r) for r in big.join(bounded_broadcast(dim, max_rows=limit), "subject_id").collect())
         assert got == expected
+
+
+def test_bounded_broadcast_measures_bytes(spark):
+    from somnia.operators.joins import bounded_broadcast
+
+    lists = spark.range(10).selectExpr("id", "repeat('x', 1000) text", "array(id, id) list")
+    plan = lambda **limits: spark.range(10).join(bounded_broadcast(lists, **limits), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan() and "broadcast" not in plan(max_bytes=5000) and "broadcast" not in plan(max_rows=5)
