@@ -85,7 +85,7 @@ def _bags_of(named: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
 
 def _rare_units(named: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
-    """For each document so many of its rarest shingles that any two similar ones share one: (doc_id, bucket).
+    """For each document so many of its rarest shingles that any two similar ones share one: (doc_id, bucket, rank).
 
     Similar documents share at least ``similarity`` of either bag.  With both
     bags in the same order, the shared part can't lie wholly behind the first
@@ -96,7 +96,7 @@ def _rare_units(named: DataFrame, docs: DataFrame, similarity: float, width: int
     often = each.groupBy("bucket").agg(F.count("*").alias("often"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "bucket"))
     first = F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1
-    return each.join(often, "bucket").withColumn("rank", rank).where((F.col("rank") <= first) & (F.col("often") > 1)).select("doc_id", "bucket")
+    return each.join(often, "bucket").withColumn("rank", rank).where((F.col("rank") <= first) & (F.col("often") > 1)).select("doc_id", "bucket", "rank")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, similarity: float, width: int) -> DataFrame:
@@ -121,8 +121,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     at a cost of one comparison for each member.  After a few such rounds, the
     documents of buckets that are still apart are dealt anew by their rarest
     shingles, of which similar ones always share one.  There, those outside a
-    shingle's largest component are compared with all others, so no link
-    between them is left out.
+    shingle's largest component are compared with all others for which the
+    shingle comes early enough in both, so no link between them is left out.
+    A copy too far from its group's centre has that many rare shingles of its
+    own before the common ones, and so meets hardly any other.
 
     Letter case and punctuation don't count.  A document without words (or
     without text) is a group of its own.  Rows that repeat a doc_id are one
@@ -144,6 +146,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
     open_rows = materialize(members.drop("crowd").join(central, "doc_id").withColumn("component", F.col("doc_id")))
 
     alike = "least(size, other_size) >= {0} * greatest(size, other_size) and component <> other_component".format(similarity)
+    # The first shingle that two similar documents share leaves room for all others that they have to share.
+    early = f"least(size - rank, other_size - other_rank) + 1 >= ceil((size + other_size) * {similarity / (1 + similarity)} - 1e-6)"
     pair = [F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")]
     other = [F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")]
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -162,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, width: int =
             sizes = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
             largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top")).select("bucket", F.col("top.component").alias("top"))
             apart = open_rows.join(largest, "bucket").where("component <> top")
-            found = apart.join(open_rows.select("bucket", *other), "bucket").where(f"{alike} and (other_component = top or doc_id < other)")
+            found = apart.join(open_rows.select("bucket", F.col("rank").alias("other_rank"), *other), "bucket").where(f"{alike} and (other_component = top or doc_id < other) and {early}")
         pairs = compact(materialize(found.select(*pair).distinct()))
         links = compact(materialize(links.unionByName(_links(pairs, texts, similarity, width))))
         groups = connected_components(links)
