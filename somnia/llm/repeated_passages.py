@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.llm.suffixes import PrefixHashes, repeated
@@ -191,6 +191,15 @@ def repeated_stretches(texts: DataFrame) -> DataFrame:
     return full.unionByName(sorted_ones).unionByName(counted)
 
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Stretches whose strings leave no byte between them, as one."""
+    in_order = Window.partitionBy("row").orderBy("first", "last")
+    earlier = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(earlier.isNull() | (F.col("first") > earlier + LENGTH), F.col("first"))
+    marked = stretches.withColumn("begins", begins).withColumn("begin", F.last("begins", ignorenulls=True).over(in_order))
+    return marked.groupBy("row", "begin").agg(F.max("last").alias("last")).withColumnRenamed("begin", "first")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Each document without the bytes that lie in a string of 200 bytes found elsewhere too, in another document or its own.
 
@@ -204,7 +213,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     unique = texts.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty()
     texts = texts.withColumn("row", F.col("doc_id") if unique else F.xxhash64("doc_id", "text"))
     found = repeated_stretches(texts.select("row", "text"))
-    per_row = found.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
+    per_row = _merged(found).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
     joined = texts.join(bounded_broadcast(per_row), "row", "left").select("doc_id", "text", "stretches")
     return joined.mapInArrow(_removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
