@@ -25,6 +25,9 @@ from somnia.session import materialize
 #: Cost of comparing two documents for each shingle, where looking at one entry of a shingle's list costs 1.
 COMPARE_COST = 0.1
 
+#: Matches that a document may ask for at most.
+MOST_MATCHES = 3
+
 #: Rounds in which documents are compared with the centres of other components only, before all remaining pairs are matched.
 CENTRAL_ROUNDS = 2
 
@@ -101,29 +104,33 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """Each document's prefix in order of rarity: (doc_id, size, matches, shingle, place, often).
 
     ``matches`` is how many shingles of a prefix a partner must share.  It is
-    chosen for each document as the cheapest by its lists' lengths: reading
-    them once, and comparing texts as often as the lists allow that many
-    matches.  Documents whose shortest prefix nobody shares have no link and
-    are left out.
+    chosen for each document as the number with the lowest estimated cost:
+    reading the prefix's lists, and comparing sets with those that match often
+    enough.  Lists that begin with the same document are taken for lists of
+    the same documents, as in copies or a common passage.  Documents whose
+    shortest prefix nobody shares have no link and are left out.
     """
     each = sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count("*").alias("often")).where("often > 1")
+    lists = each.groupBy("shingle").agg(F.count("*").alias("often"), F.min("doc_id").alias("holder")).where("often > 1")
     own = Window.partitionBy("doc_id")
-    rarest = own.orderBy("often", "shingle")
     spare = F.col("size") - F.ceil(F.col("size") * percent / 100)
+    alone = F.col("size") - F.count("*").over(own)
     placed = (
-        each.join(often, "shingle")
-        .withColumn("alone", F.col("size") - F.count("*").over(own))
-        .withColumn("place", F.col("alone") + F.row_number().over(rarest))
-        .withColumn("entries", F.sum(F.col("often") - 1).over(rarest.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("matches", F.greatest(F.col("place") - spare, F.lit(1)))
-        .where(F.col("alone") <= spare)
+        each.join(lists, "shingle")
+        .withColumn("place", alone + F.row_number().over(own.orderBy("often", "shingle")))
+        .withColumn("spare", spare)
+        .where(F.col("place") <= F.col("spare") + MOST_MATCHES)
+        .withColumn("first", F.min("place").over(own))
+        .where(F.col("first") <= F.col("spare") + 1)
     )
-    # Places before the end of the shortest prefix can't be an end themselves.
-    cost = F.when(F.col("place") > spare, F.col("entries") * (1 + COMPARE_COST * F.col("size") / F.col("matches")))
-    best = F.min(F.when(cost.isNotNull(), F.struct(cost.alias("cost"), F.col("matches")))).over(own)
-    chosen = placed.withColumn("best", best).where(F.col("place") <= spare + F.col("best.matches"))
-    return chosen.select("doc_id", "size", F.col("best.matches").alias("matches"), "shingle", "place", "often")
+    placed = materialize(placed)
+    choices = placed.withColumn("matches", F.explode(F.sequence(F.lit(1), F.lit(MOST_MATCHES)))).where(F.col("place") <= F.col("spare") + F.col("matches"))
+    groups = choices.groupBy("doc_id", "size", "matches", "holder").agg(F.count("*").alias("lists"), F.sum("often").alias("entries"), F.max("often").alias("docs"))
+    compared = F.when(F.col("lists") >= F.col("matches"), F.col("docs")).otherwise(0)
+    cost = F.sum(F.col("entries") + COMPARE_COST * F.col("size") * compared)
+    best = groups.where("matches <= size").groupBy("doc_id", "matches").agg(cost.alias("cost")).groupBy("doc_id").agg(F.min(F.struct("cost", "matches")).alias("best"))
+    chosen = placed.join(best.select("doc_id", F.col("best.matches").alias("matches")), "doc_id")
+    return chosen.where(F.col("place") <= F.col("spare") + F.col("matches")).select("doc_id", "size", "matches", "shingle", "place", "often")
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,7 +174,7 @@ def _matched_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
         return F.col(f"{name}_place") <= F.col(f"{name}_size") - shared + matches
 
     found = side("a").join(side("b"), "shingle").where(
-        (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_component") != F.col("b_component")) & early("a") & early("b")
+        (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_component") != F.col("b_component")) & (F.least("a_size", "b_size") >= shared) & early("a") & early("b")
     )
     counted = found.groupBy(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).agg(F.count("*").alias("n"), F.first(matches).alias("matches"))
     return counted.where("n >= matches").select("a", "b")
