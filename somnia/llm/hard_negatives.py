@@ -28,6 +28,8 @@ FIRST_DEPTH = 64
 
 POSITIVE, NEGATIVE = 5, 3
 
+_LEAST = np.iinfo(np.int64).min
+
 
 class Block:
     """Integer vectors with their rows sorted by each dimension."""
@@ -36,39 +38,57 @@ class Block:
         self.ids, self.labels, self.vectors = ids, labels, _matrix(vectors)
         self.order = np.argsort(self.vectors, axis=0, kind="stable")
 
-    def best(self, anchor: np.ndarray, allowed: np.ndarray, windows: np.ndarray, count: int) -> list[np.ndarray]:
-        """For each window (lowest and highest score) the rows of its ``count`` best scores, ties by id, as (row, score).
+    def best(self, anchors: np.ndarray, barred: np.ndarray, windows: list[np.ndarray], count: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """For each anchor and each of its windows (lowest and highest score) the ``count`` best rows and their scores, ties by id.
+
+        barred: by anchor and row, what may not be returned.
 
-        allowed: which rows may be returned.
+        All anchors read the lists together, each from the end that suits its
+        sign; a row that any of them reads is scored for all that haven't
+        stopped.  An anchor stops once the best score that an unread row could
+        have is below the last one found in each window.
         """
-        n = len(self.ids)
-        width = max(len(anchor), self.vectors.shape[1])
-        vectors = np.pad(self.vectors, ((0, 0), (0, width - self.vectors.shape[1])))
-        used = np.flatnonzero(anchor[: self.vectors.shape[1]])
-        weight = anchor[used]
-        lists = np.where(weight > 0, self.order[::-1, used], self.order[:, used])
-        anchor = np.pad(anchor, (0, width - len(anchor)))
-        score = np.zeros(n, dtype=np.int64)
+        n, width = self.vectors.shape
+        anchors = np.pad(anchors, ((0, 0), (0, max(0, width - anchors.shape[1]))))[:, :width]
+        up, down = np.maximum(anchors, 0), np.minimum(anchors, 0)
+        score = np.full((len(anchors), n), _LEAST)
         read = np.zeros(n, dtype=bool)
-        done, depth = 0, FIRST_DEPTH if len(used) else n
-        while True:
+        out: list = [None] * len(anchors)
+        active, done, depth = np.arange(len(anchors)), 0, min(n, FIRST_DEPTH)
+        top = np.array([w[:, 1].max() for w in windows])
+        while len(active):
             new = np.zeros(n, dtype=bool)
-            new[lists[done:depth].ravel()] = True
-            new = np.flatnonzero(new & ~read & allowed) if len(used) else np.flatnonzero(allowed)
-            score[new] = vectors[new] @ anchor
+            new[self.order[n - depth : n - done][:, (up[active] > 0).any(axis=0)].ravel()] = True
+            new[self.order[done:depth][:, (down[active] < 0).any(axis=0)].ravel()] = True
+            new = np.flatnonzero(~read if depth == n else new & ~read)
+            score[np.ix_(active, new)] = np.where(barred[np.ix_(active, new)], _LEAST, _product(anchors[active], self.vectors[new]))
             read[new] = True
-            found = [self._top(np.flatnonzero(read & (score >= low) & (score <= high)), score, count) for low, high in windows]
-            if depth >= n:
-                return found
-            unread = int((weight * self.vectors[lists[depth - 1], used]).sum())
-            if all(unread < (score[rows[-1]] if len(rows) == count else low) for rows, (low, _) in zip(found, windows, strict=True)):
-                return found
-            done, depth = depth, 2 * depth
-
-    def _top(self, rows: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
+            finished = read.all()
+            ends = np.take_along_axis(self.vectors, self.order[[n - depth, depth - 1]], axis=0)
+            unread = up[active] @ ends[0] + down[active] @ ends[1]
+            going = np.ones(len(active), dtype=bool)
+            # No window can be closed while an unread row could beat everything found so far.
+            hopeful = finished | (unread < np.minimum(top[active], score[active].max(axis=1, initial=_LEAST)))
+            for i in np.flatnonzero(hopeful):
+                a = active[i]
+                found = [self._top(score[a], low, high, count) for low, high in windows[a]]
+                if finished or all(unread[i] < (values[-1] if len(values) == count else low) for (_, values), (low, _) in zip(found, windows[a], strict=True)):
+                    out[a], going[i] = found, False
+            active, done, depth = active[going], depth, min(n, 2 * depth)
+        return out
+
+    def _top(self, score: np.ndarray, low: int, high: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero((score >= low) & (score <= high) & (score > _LEAST))
         if len(rows) > 4 * count:
             rows = rows[score[rows] >= np.partition(score[rows], -count)[-count]]
-        return rows[np.lexsort((self.ids[rows], -score[rows]))][:count]
+        rows = rows[np.lexsort((self.ids[rows], -score[rows]))][:count]
+        return rows, score[rows]
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Integer inner products of all rows; in floating point, which is faster, where every sum is exact."""
+    most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
+    return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64) if most < 2.0**53 else a @ b.T
 
 
 def _matrix(vectors: list) -> np.ndarray:
@@ -105,16 +125,15 @@ def _block_of(table: pa.Table) -> Block:
 
 def _nearest(count: int):
     """The ``count`` best rows of a block for each anchor, whatever their score."""
-    any_score = np.array([[np.iinfo(np.int64).min, np.iinfo(np.int64).max]])
+    any_score = np.array([[_LEAST, np.iinfo(np.int64).max]])
 
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out = []
         if rows.num_rows and asked.num_rows:
-            block = _block_of(rows)
-            for anchor, vector in zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"].to_pylist()), strict=True):
-                (found,) = block.best(vector, block.ids != anchor, any_score, count)
-                out += zip([anchor] * len(found), block.ids[found], block.vectors[found] @ vector[: block.vectors.shape[1]], strict=True)
-        return pa.table(list(zip(*out, strict=True)) or [[]] * 3, schema=pa.schema([(c, pa.int64()) for c in ("anchor_id", "positive_id", "positive_score")]))
+            block, ids = _block_of(rows), asked["vec_id"].to_numpy()
+            best = block.best(_matrix(asked["vector"].to_pylist()), block.ids == ids[:, None], [any_score] * len(ids), count)
+            out = [(anchor, i, s) for anchor, ((found, score),) in zip(ids, best, strict=True) for i, s in zip(block.ids[found], score, strict=True)]
+        return _table(out, "anchor_id", "positive_id", "positive_score")
 
     return search
 
@@ -125,19 +144,21 @@ def _within(count: int, low: int, high: int):
     def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
         out = []
         if rows.num_rows and asked.num_rows:
-            block = _block_of(rows)
-            columns = (asked["vec_id"].to_numpy(), asked["label"].to_numpy(), _matrix(asked["vector"].to_pylist()), asked["positives"].to_pylist())
-            for anchor, label, vector, positives in zip(*columns, strict=True):
-                windows = np.array([[-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100] for p in positives])
-                for p, found in zip(positives, block.best(vector, block.labels != label, windows, count), strict=True):
-                    score = block.vectors[found] @ vector[: block.vectors.shape[1]]
+            block, positives = _block_of(rows), asked["positives"].to_pylist()
+            windows = [np.array([[-(-low * p["positive_score"] // 100), high * p["positive_score"] // 100] for p in ps]) for ps in positives]
+            best = block.best(_matrix(asked["vector"].to_pylist()), block.labels == asked["label"].to_numpy()[:, None], windows, count)
+            for anchor, ps, each in zip(asked["vec_id"].to_pylist(), positives, best, strict=True):
+                for p, (found, score) in zip(ps, each, strict=True):
                     out += ((anchor, p["positive_id"], p["positive_score"], i, s) for i, s in zip(block.ids[found], score, strict=True))
-        names = ("anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
-        return pa.table(list(zip(*out, strict=True)) or [[]] * 5, schema=pa.schema([(c, pa.int64()) for c in names]))
+        return _table(out, "anchor_id", "positive_id", "positive_score", "negative_id", "negative_score")
 
     return search
 
 
+def _table(rows: list[tuple], *names: str) -> pa.Table:
+    return pa.table(list(zip(*rows, strict=True)) or [[]] * len(names), schema=pa.schema([(c, pa.int64()) for c in names]))
+
+
 def _first(rows: DataFrame, keys: list[str], kind: str, count: int) -> DataFrame:
     """The best ``count`` rows of each key over all blocks, with their rank."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(f"{kind}_score"), f"{kind}_id"))

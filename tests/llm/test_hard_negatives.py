@@ -42,15 +42,14 @@ def test_same_as_a_full_ranking(spark, monkeypatch, block):
     assert set(got) == by_ranking(rows, lambda i: i % 5 == 0)
 
 
-def test_stops_before_the_lists_end():
+def test_stops_before_the_lists_end(monkeypatch):
     rng = np.random.default_rng(0)
     vectors = np.r_[rng.integers(0, 10, (5000, 2)), [[900, 900], [800, 950]]]
     block = hn.Block(np.arange(len(vectors)), np.zeros(len(vectors)), list(vectors))
-    read = []
-    top = block._top
-    block._top = lambda rows, score, count: read.append(len(rows)) or top(rows, score, count)
-    (found,) = block.best(np.array([1, 1]), np.ones(len(vectors), dtype=bool), np.array([[0, 10**9]]), 2)
-    assert list(found) == [5000, 5001] and max(read) < 200
+    scored, product = [], hn._product
+    monkeypatch.setattr(hn, "_product", lambda a, b: scored.append(len(b)) or product(a, b))
+    (((rows, score),),) = block.best(np.array([[1, 1]]), np.zeros((1, len(vectors)), dtype=bool), [np.array([[0, 10**9]])], 2)
+    assert list(rows) == [5000, 5001] and list(score) == [1800, 1750] and sum(scored) < 200
 
 
 def test_empty_and_single_rows(spark):
