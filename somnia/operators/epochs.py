@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds
+from somnia.operators.ordered import day_bucket, sequence_context
 
 ARRAY_COLUMNS = ("x", "y", "z", "temp")
+EPOCHS_PER_RECORD = 1000
 
 
 def distinct_epochs(epochs: DataFrame) -> DataFrame:
@@ -40,3 +42,24 @@ def magnitude_delta(epochs: DataFrame) -> DataFrame:
         "norm", lambda v, i: F.when(i == 0, F.lit(0.0)).otherwise(v - F.col("norm")[i - 1])
     )
     return e.select("subject_id", "epoch_ts", "norm", delta.alias("delta"))
+
+
+def pack_sequences(epochs: DataFrame, size: int = EPOCHS_PER_RECORD) -> DataFrame:
+    """Each subject's epochs in time order, packed into numbered records of at most ``size``.
+
+    A record holds lists of equal length: the epochs' numbers, times and
+    arrays.  Time gaps don't start a new record.  Epochs are numbered day by
+    day, so no task orders a whole recording and no row exceeds ``size`` epochs.
+    """
+    columns = ["epoch_ts", *ARRAY_COLUMNS]
+    days = distinct_epochs(epochs).select("subject_id", *columns, day_bucket("epoch_ts").alias("_day"))
+    numbered = sequence_context(days, ["subject_id"], ["epoch_ts"], "_day", position="epoch_id")
+    record = F.floor(F.col("epoch_id") / size).cast("long")
+    packed = numbered.groupBy("subject_id", record.alias("record")).agg(F.array_sort(F.collect_list(F.struct("epoch_id", *columns))).alias("e"))
+    return packed.select("subject_id", "record", *[F.col("e")[c].alias(c) for c in ("epoch_id", *columns)])
+
+
+def unpack_sequences(records: DataFrame) -> DataFrame:
+    """One row for each epoch of packed records."""
+    columns = ["epoch_id", "epoch_ts", *ARRAY_COLUMNS]
+    return records.select("subject_id", F.explode(F.arrays_zip(*columns)).alias("e")).select("subject_id", *[F.col("e")[c].alias(c) for c in columns])

@@ -119,6 +119,48 @@ def _per_block(c: str, blocks: int, pool) -> Column:
     return F.array(*[pool(F.when(F.col("block") == b, F.col(c))) for b in range(blocks)])
 
 
+def _combined_stats(parts: DataFrame) -> DataFrame:
+    """Each subject's mean (``_m_``) and sample deviation (``_s_``) of every channel from those of its parts.
+
+    A part has the count (``_n_``), mean (``_a_``), variance (``_v_``), lowest
+    (``_l_``) and highest value (``_h_``) of its readings.  A channel that never
+    changes has deviation 0, whatever rounding leaves of its variance.
+    """
+    n = {c: F.col(f"_n_{c}") for c in CHANNELS}
+    means = parts.groupBy("subject_id").agg(
+        *[F.try_divide(F.sum(n[c] * F.col(f"_a_{c}")), F.sum(n[c])).alias(f"_m_{c}") for c in CHANNELS]
+    )
+    spread = lambda c: F.sum(n[c] * (F.col(f"_v_{c}") + F.pow(F.col(f"_a_{c}") - F.col(f"_m_{c}"), 2)))
+    deviation = lambda c: F.when(F.min(f"_l_{c}") == F.max(f"_h_{c}"), 0.0).otherwise(F.sqrt(F.try_divide(spread(c), F.sum(n[c]) - 1)))
+    return (
+        parts.join(bounded_broadcast(means), "subject_id")
+        .groupBy("subject_id")
+        .agg(*[F.first(f"_m_{c}").alias(f"_m_{c}") for c in CHANNELS], *[deviation(c).alias(f"_s_{c}") for c in CHANNELS])
+    )
+
+
+def kept_reading_stats(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
+    """Each subject's mean and deviation of every channel over the readings that epoching keeps.
+
+    One aggregate by file and clock hour covers all hours that are kept as a
+    whole.  Only the hour in which a file's last epoch ends is read again, to
+    leave out the readings after it, so no reading is shuffled for the rest.
+    """
+    hours = ["subject_id", "file_name", "_hb"]
+    readings = samples.select("subject_id", "file_name", "time", hour_bucket("time").alias("_hb"), *[nan_to_null(c).alias(c) for c in CHANNELS])
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in CHANNELS:
+        aggs += [F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), F.var_pop(c).alias(f"_v_{c}"), F.min(c).alias(f"_l_{c}"), F.max(c).alias(f"_h_{c}")]
+    by_file = Window.partitionBy("subject_id", "file_name")
+    rows = F.sum("_n").over(by_file)
+    room = rows - F.pmod(rows, F.lit(rows_per_epoch)) - (F.sum("_n").over(by_file.orderBy("_hb")) - F.col("_n"))
+    parts = materialize(readings.groupBy(*hours).agg(*aggs).withColumn("_room", room))
+    last = bounded_broadcast(parts.where("_room > 0 and _room < _n").select(*hours, "_room"))
+    place = F.row_number().over(Window.partitionBy(*hours).orderBy("time"))
+    ends = readings.join(last, hours).withColumn("_place", place).where("_place <= _room").groupBy(*hours).agg(*aggs)
+    return _combined_stats(parts.where("_room >= _n").drop("_room").unionByName(ends))
+
+
 def convert_to_epochs(
     samples: DataFrame,
     rows_per_epoch: int = ROWS_PER_EPOCH,
@@ -140,21 +182,10 @@ def convert_to_epochs(
     """
     aggs = [F.min("time").alias("_first")]
     for c in CHANNELS:
-        aggs += [_per_block(c, blocks, F.max).alias(c), F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), F.var_pop(c).alias(f"_v_{c}")]
+        aggs += [_per_block(c, blocks, F.max).alias(c), F.min(c).alias(f"_l_{c}"), F.max(c).alias(f"_h_{c}")]
+        aggs += [F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), F.var_pop(c).alias(f"_v_{c}")]
     epochs = materialize(_blocked_readings(samples, rows_per_epoch, blocks).groupBy("subject_id", "epoch_id").agg(*aggs))
-    n = {c: F.col(f"_n_{c}") for c in CHANNELS}
-    means = epochs.groupBy("subject_id").agg(
-        *[F.try_divide(F.sum(n[c] * F.col(f"_a_{c}")), F.sum(n[c])).alias(f"_m_{c}") for c in CHANNELS]
-    )
-    spread = lambda c: F.sum(n[c] * (F.col(f"_v_{c}") + F.pow(F.col(f"_a_{c}") - F.col(f"_m_{c}"), 2)))
-    stats = (
-        epochs.join(bounded_broadcast(means), "subject_id")
-        .groupBy("subject_id")
-        .agg(
-            *[F.first(f"_m_{c}").alias(f"_m_{c}") for c in CHANNELS],
-            *[F.sqrt(F.try_divide(spread(c), F.sum(n[c]) - 1)).alias(f"_s_{c}") for c in CHANNELS],
-        )
-    )
+    stats = _combined_stats(epochs)
     return epochs.join(bounded_broadcast(stats), "subject_id").select(
         "subject_id",
         "epoch_id",
@@ -174,15 +205,10 @@ def mean_pooled_epochs(
     Epochs and normalised readings are those of :func:`convert_to_epochs`.
     ``norm`` is taken of each reading's normalised x, y and z before
     averaging, and is missing where one of them is.  Means skip missing
-    values and are NULL for a block without any.  Every reading is normalised
-    by itself, so the epoched readings are kept while the subjects' means and
-    deviations are computed.
+    values and are NULL for a block without any.
     """
-    e = materialize(_blocked_readings(samples, rows_per_epoch, blocks).select("subject_id", "epoch_id", "time", "block", *CHANNELS))
-    stats = e.groupBy("subject_id").agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in CHANNELS], *[F.stddev_samp(c).alias(f"_s_{c}") for c in CHANNELS]
-    )
-    z = e.join(bounded_broadcast(stats), "subject_id").withColumns({c: _zscore(F.col(c), c, decimals) for c in CHANNELS})
+    stats = bounded_broadcast(kept_reading_stats(samples, rows_per_epoch))
+    z = _blocked_readings(samples, rows_per_epoch, blocks).join(stats, "subject_id").withColumns({c: _zscore(F.col(c), c, decimals) for c in CHANNELS})
     z = z.withColumn("norm", F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z")))
     pooled = {"x": "x", "y": "y", "z": "z", "norm": "norm", "temperature": "temp"}
     return z.groupBy("subject_id", "epoch_id").agg(
@@ -191,6 +217,44 @@ def mean_pooled_epochs(
     )
 
 
+def full_rate_epochs(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH, decimals: int = 4) -> DataFrame:
+    """Normalised epochs per subject with every reading, as arrays in time order.
+
+    Epochs and normalised readings are those of :func:`convert_to_epochs`
+    before pooling.  A missing reading is NULL and keeps its place, so the same
+    place of all four arrays is the same reading.  :func:`pool_epochs` turns
+    the result into any pooling.
+    """
+    columns = ["subject_id", "file_name", "time", *[nan_to_null(c).alias(c) for c in CHANNELS]]
+    e = assign_epochs(samples.select(*columns), rows_per_epoch)
+    readings = F.array_sort(F.collect_list(F.struct("slot", *CHANNELS))).alias("r")
+    epochs = e.groupBy("subject_id", "epoch_id").agg(floor_seconds(F.min("time"), EPOCH_SECONDS).alias("epoch_ts"), readings)
+    stats = bounded_broadcast(kept_reading_stats(samples, rows_per_epoch))
+    return epochs.join(stats, "subject_id").select(
+        "subject_id",
+        "epoch_id",
+        "epoch_ts",
+        *[F.transform(F.col("r")[c], _normalised(c, decimals)).alias(out) for c, out in EPOCH_CHANNELS.items()],
+    )
+
+
+def _normalised(c: str, decimals: int):
+    return lambda v: _zscore(v, c, decimals)
+
+
+def pool_epochs(epochs: DataFrame, size: int) -> DataFrame:
+    """Epochs with each run of ``size`` array elements replaced by its maximum, missing ones skipped.
+
+    Pooling by 100 and then by 10 equals pooling by 1,000.
+    """
+    starts = lambda c: F.sequence(F.lit(1), F.size(c), F.lit(size))
+    return epochs.withColumns({c: F.transform(starts(c), _run_maximum(c, size)) for c in EPOCH_CHANNELS.values()})
+
+
+def _run_maximum(c: str, size: int):
+    return lambda start: F.array_max(F.slice(c, start, size))
+
+
 def resample_uniform(samples: DataFrame, hz: int = SAMPLE_HZ) -> DataFrame:
     """Put each file's readings on a uniform clock, nearest reading per tick (ties to the earlier).
 

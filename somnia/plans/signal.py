@@ -24,6 +24,11 @@ def mean_pooled_epochs(spark: SparkSession, folder: str) -> DataFrame:
     return sig.mean_pooled_epochs(_samples(spark, folder))
 
 
+def full_rate_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw readings -> normalised 30 s epochs with all 3,000 readings, the input for any later choice of pooling."""
+    return sig.full_rate_epochs(_samples(spark, folder))
+
+
 def sample_epoch_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Which readings form each 3000-sample epoch: time range, files and NaN readings per epoch."""
     return sig.epoch_assignment_summary(_samples(spark, folder))
@@ -58,6 +63,11 @@ def normalized_epochs(spark: SparkSession, folder: str) -> DataFrame:
     return ep.normalized_epochs(read_table(spark, folder, "epoch_features"))
 
 
+def packed_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's whole recording as ordered records of at most 1,000 epochs, for models that read whole nights."""
+    return ep.pack_sequences(read_table(spark, folder, "epoch_features"))
+
+
 def magnitude_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Per epoch, the vector norm of the pooled x, y, z values and its first difference."""
     return ep.magnitude_delta(normalized_epochs(spark, folder))
