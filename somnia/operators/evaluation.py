@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somnia.operators.ordered import sequence_context
+from somnia.session import materialize
+
+# Distinct scores that one task ranks, about.
+SCORES_PER_RANGE = 100_000
 
 
 def confusion_counts(pairs: DataFrame, group: Sequence[str], truth: str = "truth", pred: str = "pred") -> DataFrame:
@@ -148,27 +152,30 @@ def confusion_cells(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     ).drop("_row")
 
 
-def roc_auc(pairs: DataFrame, group: Sequence[str], label: str = "y", score: str = "p") -> DataFrame:
-    """Exact area under the ROC curve per group (ties count one half).
+def roc_auc(pairs: DataFrame, key: str, label: str = "y", score: str = "p") -> DataFrame:
+    """Exact area under the ROC curve per ``key`` and, with a NULL key, over all pairs (ties count one half).
 
-    Counts of positives and negatives per distinct score are aggregated
-    first; a running sum of negatives in score order (bucketed so a large
-    group never sorts in one task) gives, for each score, the negatives
-    ranked strictly below it.
+    Positives and negatives are counted once per key and distinct score, and
+    the counts over all pairs follow from those.  A running sum of negatives
+    in score order gives, for each score, the negatives ranked below it.  It
+    runs over ranges cut at quantiles of the distinct scores, so scores that
+    crowd near 0 and 1 spread evenly over tasks.
     """
-    group = list(group)
-    levels = pairs.groupBy(*group, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    levels = materialize(
+        pairs.groupBy(key, score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     )
-    levels = levels.withColumn("_sb", F.floor(F.col(score) * 1000))
-    cum = sequence_context(levels, group, [score], "_sb", running={"neg": "neg_upto"})
-    contrib = cum.groupBy(*group).agg(
-        F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") + 0.5 * F.col("neg"))).alias("_u"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
+    ranges = levels.count() // SCORES_PER_RANGE + 1
+    cuts = levels.agg(F.percentile_approx(score, [i / ranges for i in range(1, ranges)] or [1.0], 100 * ranges)).first()[0] or []
+    each = F.explode(F.array(F.struct(F.lit(False).alias("all"), F.col(key).alias("key")), F.struct(F.lit(True).alias("all"), F.lit(None).alias("key"))))
+    both = levels.select(each.alias("g"), score, "pos", "neg").select(F.col("g.all").alias("_all"), F.coalesce("g.key", F.lit("")).alias("_key"), score, "pos", "neg")
+    both = both.groupBy("_all", "_key", score).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    both = both.withColumn("_range", F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(score))))
+    ranked = sequence_context(both, ["_all", "_key"], [score], "_range", running={"neg": "neg_upto"})
+    sums = ranked.groupBy("_all", "_key").agg(
+        F.sum(F.col("pos") * (F.col("neg_upto") - 0.5 * F.col("neg"))).alias("_u"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n")
     )
-    return contrib.select(
-        *group,
+    return sums.select(
+        F.when(~F.col("_all"), F.col("_key")).alias(key),
         (F.col("_p") + F.col("_n")).alias("n"),
         F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).cast("double").alias("auc"),
     )

@@ -137,10 +137,7 @@ def _scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def roc_auc_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC AUC of model scores against lab labels, per subject and overall (subject NULL)."""
-    pairs = _scored_pairs(spark, folder)
-    per_subject = ev.roc_auc(pairs, ["subject_id"])
-    overall = ev.roc_auc(pairs.withColumn("_all", F.lit(True)), ["_all"])
-    return per_subject.unionByName(overall.select(F.lit(None).cast("string").alias("subject_id"), "n", "auc"))
+    return ev.roc_auc(_scored_pairs(spark, folder), "subject_id")
 
 
 def prediction_log_loss(spark: SparkSession, folder: str) -> DataFrame:
