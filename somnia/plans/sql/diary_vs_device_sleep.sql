@@ -1,5 +1,5 @@
 -- uses: participation_grid, sleep_diary_intervals, nightly_sleep_report
--- Diary night length beside each scorer's sleep time for the night with the same number.
+-- Diary night length beside each scorer's sleep time; nights are numbered without the lab day, as in the nightly report.
 WITH n AS (
     SELECT subject_id, lights_off, lights_on FROM sleep_diary_intervals WHERE NOT is_nap
 ), hit AS (
@@ -7,6 +7,7 @@ WITH n AS (
            row_number() OVER (PARTITION BY g.subject_id, g.epoch_ts ORDER BY n.lights_off DESC, n.lights_on DESC) AS rn
     FROM participation_grid g
     JOIN n ON n.subject_id = g.subject_id AND n.lights_off <= g.epoch_ts AND g.epoch_ts < n.lights_on
+    WHERE NOT g.lab_day
 ), nights AS (
     SELECT subject_id, lights_off, lights_on,
            CAST(dense_rank() OVER (PARTITION BY subject_id ORDER BY lights_off) AS INTEGER) AS episode_id
