@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somnia.plans import inputs
 from somnia.session import scratch_path
-from somnia.streaming import activity, nightly
+from somnia.streaming import activity, nightly, scorecard
 from somnia.tables import read_table, table_path
 
 
@@ -37,3 +37,13 @@ def stream_nightly_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
     q.awaitTermination()
     return nightly.read_nightly_summary(spark, f"{root}/table")
+
+
+def live_model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's counts, F1 and sleep shares against lab labels, updated as prediction files stream in."""
+    root = scratch_path(spark, "scorecard")
+    q = scorecard.start_scorecard(
+        spark, table_path(folder, "model_predictions"), inputs.psg_labels(spark, folder), f"{root}/table", f"{root}/checkpoint"
+    )
+    q.awaitTermination()
+    return scorecard.read_scorecard(spark, f"{root}/table")

@@ -4,12 +4,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from somnia.streaming import activity
+from somnia.operators.evaluation import confusion_counts
+from somnia.plans import parsing
+from somnia.sources.predictions import current_predictions
+from somnia.streaming import activity, scorecard
 from somnia.streaming.sources import read_parquet_stream
 from somnia.tables import read_table
 from tests.conftest import data_dir
 
 SMALL = data_dir("sf0.001")
+SCORED = data_dir("sf0.01")
 
 
 def batch_activity(readings):
@@ -49,3 +53,34 @@ def test_single_file_stream_reads_the_table(spark):
     ).start()
     q.awaitTermination()
     assert spark.table("participation_stream").count() == read_table(spark, SMALL, "participation").count()
+
+
+def test_scorecard_counts_each_epoch_once_whatever_is_delivered(spark, scratch):
+    labels = parsing.parse_psg_stages(spark, SCORED)
+    preds = read_table(spark, SCORED, "model_predictions")
+    again = preds.withColumn("score", 1 - F.col("score")).withColumn("file_name", F.concat(F.lit("model_excl_late_"), "file_name"))
+    deliveries = [preds.where("score > 0.3"), preds, again.where("hash(epoch_ts) % 3 = 0"), preds.where("score < 0.5")]
+    source, table, ckpt = f"{scratch}/incoming", f"{scratch}/table", f"{scratch}/ckpt"
+    so_far = preds.limit(0)
+    for delivery in deliveries:
+        delivery.coalesce(1).write.mode("append").parquet(source)
+        so_far = so_far.unionByName(delivery)
+        for _ in range(2):  # the second start finds nothing new
+            scorecard.start_scorecard(spark, source, labels, table, ckpt).awaitTermination()
+        pairs = current_predictions(so_far).join(labels, ["subject_id", "epoch_ts"])
+        counts = confusion_counts(pairs, ["subject_id"], "psg_sleep", "pred")
+        got = scorecard.read_scorecard(spark, table)
+        cells = ["subject_id", "tp", "fp", "fn", "tn", "n"]
+        assert rows(got.where("subject_id is not null").select(*cells)) == rows(counts.select(*cells))
+        assert got.where("subject_id is null").first()["n"] == pairs.count()
+
+
+def test_scorecard_batch_that_runs_again_counts_once(spark, scratch):
+    labels = parsing.parse_psg_stages(spark, SCORED).cache()
+    preds = read_table(spark, SCORED, "model_predictions")
+    write = scorecard._batch_writer(labels, scratch)
+    write(preds.where("score > 0.3"), 0)
+    write(preds, 1)
+    once = rows(scorecard.read_scorecard(spark, scratch).where("subject_id is not null"))
+    write(preds, 1)
+    assert rows(scorecard.read_scorecard(spark, scratch).where("subject_id is not null")) == once
