@@ -6,6 +6,7 @@ are 30 s apart starting at 22:00.
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -386,9 +387,18 @@ def test_roc_auc_counts_ties_as_half(spark):
     pairs = spark.createDataFrame(
         [("S", 1, 0.9), ("S", 1, 0.4), ("S", 0, 0.4), ("S", 0, 0.1)], "g string, y int, p double"
     )
-    r = ev.roc_auc(pairs, ["g"]).collect()[0]
     # Pairs (pos, neg): (0.9, 0.4) win, (0.9, 0.1) win, (0.4, 0.4) tie, (0.4, 0.1) win.
-    assert r["auc"] == pytest.approx(3.5 / 4)
+    assert {r["g"]: (r["n"], r["auc"]) for r in ev.roc_auc(pairs, "g").collect()} == {"S": (4, 3.5 / 4), None: (4, 3.5 / 4)}
+
+
+def test_roc_auc_of_crowded_scores_is_exact_over_even_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ev, "SCORES_PER_RANGE", 20)
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.randrange(2), rng.choice([0.0, 1.0, rng.random() ** 9])) for _ in range(400)]
+    got = {r["g"]: r["auc"] for r in ev.roc_auc(spark.createDataFrame(rows, "g string, y int, p double"), "g").collect()}
+    for key in ("a", "b", None):
+        pos, neg = ([p for g, y, p in rows if y == want and key in (g, None)] for want in (1, 0))
+        assert got[key] == pytest.approx(sum((p > n) + (p == n) / 2 for p in pos for n in neg) / len(pos) / len(neg))
 
 
 def test_actigraphy_minutes_reach_epochs_of_any_phase(spark):
