@@ -59,7 +59,10 @@ def _matches(size):
 
 
 def _sets(width: int, percent: int, whole: bool):
-    """Each document's size, two hashes of its whole set, and its shingles: all, or those of the first look's prefix."""
+    """Each document's size, two hashes of its whole set, and its shingles: all, or those of the first look's prefix.
+
+    The first look only counts shingles, so 48 bits of each will do: a clash keeps a document that could have gone.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,6 +77,7 @@ def _sets(width: int, percent: int, whole: bool):
                 for i in (0, 1):
                     np.add.at(hashes[i], doc, mix(key + np.uint64(i)))
                 length = size if whole else np.minimum(size, size - _least_shared(size, percent) + _matches(size))
+                shown = key if whole else key >> np.uint64(16)
                 place = np.arange(len(doc)) - np.repeat(np.cumsum(size) - size, size)
                 ends = np.r_[0, np.cumsum(length)].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -81,7 +85,7 @@ def _sets(width: int, percent: int, whole: bool):
                         batch.column(0).slice(first, len(texts)),
                         pa.array(size),
                         *[pa.array(h.view(np.int64)) for h in hashes],
-                        pa.ListArray.from_arrays(ends, key[place < length[doc]].view(np.int64)),
+                        pa.ListArray.from_arrays(ends, shown[place < length[doc]].view(np.int64)),
                     ],
                     names=["doc_id", "size", "hash", "hash2", "shingles"],
                 )
@@ -94,10 +98,11 @@ _SET_FIELDS = "doc_id long, size long, hash long, hash2 long, shingles array<lon
 
 def _with_company(sets: DataFrame, percent: int) -> DataFrame:
     """The documents whose prefixes hold enough shingles that other prefixes hold too; all others have no link."""
-    smallest = F.ceil(F.col("size") * percent / 100)  # of any set that could be linked
-    each = sets.select("doc_id", F.ceil(smallest / 10).cast("int").alias("needed"), F.explode("shingles").alias("shingle"))
+    each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return each.join(common, "shingle").groupBy("doc_id", "needed").agg(F.count("*").alias("shared")).where("shared >= needed").select("doc_id").distinct()
+    shared = each.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    smallest = F.ceil(F.col("size") * percent / 100)  # of any set that could be linked
+    return shared.join(sets.select("doc_id", "size"), "doc_id").where(F.col("shared") >= F.ceil(smallest / 10)).select("doc_id").distinct()
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -198,12 +203,14 @@ def shingle_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     looks = materialize(texts.mapInArrow(_sets(width, percent, whole=False), _SET_FIELDS))
-    slim = looks.groupBy("doc_id").agg(F.max(F.struct("size", "hash", "hash2")).alias("s")).select("doc_id", "s.*")
+    slim = materialize(looks.groupBy("doc_id").agg(F.max(F.struct("size", "hash", "hash2")).alias("s")).select("doc_id", "s.*"))
     same = ["size", "hash", "hash2"]
     first = materialize(slim.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")))
     wanted = materialize(_with_company(looks, percent).join(first.select("doc_id"), "doc_id", "left_semi"))
     whole = only(texts, wanted).mapInArrow(_sets(width, percent, whole=True), _SET_FIELDS)
-    sets = materialize(whole.join(first, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "size", "shingles"))
+    if looks.count() > slim.count():  # some doc_id has several texts
+        whole = whole.join(first, ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"])
+    sets = materialize(whole.select("doc_id", "size", "shingles"))
 
     prefixes = materialize(_prefixes(sets, percent))
     links = tried = docs.sparkSession.createDataFrame([], "a long, b long")
