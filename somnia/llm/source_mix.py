@@ -63,14 +63,14 @@ def mix_sources(docs: DataFrame, source: str = "source", seed: int = 17, **targe
     rates = repetition_rates(docs, source, **targets)
     steps = F.udf(poisson_steps, "array<double>")
     table = rates.select(F.col("source").alias("mix_source"), steps("rate").alias("mix_steps"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("mix_salt"))
-    key = F.xxhash64("doc_id", "text", F.lit(seed))
-    unit = F.shiftrightunsigned(key, 11) * F.lit(2.0**-53)
-    salted = docs.withColumn("mix_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    joined = salted.join(bounded_broadcast(table), F.col(source).eqNullSafe(F.col("mix_source")) & (salted["mix_salt"] == table["mix_salt"])).drop(table["mix_salt"])
-    count = F.size(F.filter("mix_steps", lambda step: step <= unit))
-    copies = joined.withColumn("mix_copy", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))))
-    order = copies.withColumn("mix_order", F.xxhash64("doc_id", "mix_copy", F.lit(seed + 1)))
-    return order.repartition("mix_order").sortWithinPartitions("mix_order").select(*docs.columns)
+    unit = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) * F.lit(2.0**-53)
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), unit.alias("unit"), salt.alias("salt"))  # so that no name can clash
+    joined = rows.join(bounded_broadcast(table), F.col("row")[source].eqNullSafe(F.col("mix_source")) & (F.col("salt") == F.col("mix_salt")))
+    count = F.size(F.filter("mix_steps", lambda step: step <= F.col("unit")))
+    copies = joined.select("row", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("copy"))
+    order = copies.withColumn("order", F.xxhash64("row.doc_id", "copy", F.lit(seed + 1)))
+    return order.repartition("order").sortWithinPartitions("order").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,8 +37,8 @@ def by_key(docs: DataFrame) -> DataFrame:
 
 def without_keys(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``document_key`` isn't a doc_id of ``dropped``, which was made from ``by_key``."""
-    keyed = docs.withColumn("document_key", document_key())
-    return without(keyed, dropped.select(F.col("doc_id").alias("document_key")), "document_key").select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), document_key().alias("document_key"))  # so that no name can clash
+    return without(keyed, dropped.select(F.col("doc_id").alias("document_key")), "document_key").select("row.*")
 
 
 def only(docs: DataFrame, wanted: DataFrame, key: str = "doc_id") -> DataFrame:

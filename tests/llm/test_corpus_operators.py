@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from somnia.llm import curve_shards, exact_duplicates, language, leaks, near_duplicates, personal_data, repeated_passages, secrets, source_mix
 from tests.conftest import data_dir
@@ -223,6 +224,17 @@ def test_filters_judge_each_text_whatever_its_id(spark):
     assert found(once) == sorted([*rows[:4], (1, item)], key=str)
 
 
+def test_callers_columns_keep_their_values(spark):
+    rng = random.Random(6)
+    names = ["mix_salt", "mix_steps", "mix_copy", "mix_order", "document_key", "row", "order", "unit", "salt", "copy"]
+    docs = table(spark, [(i % 9, words(rng, 30), "en", "a") for i in range(20)]).select("doc_id", "text", "source", "lang", *[F.lit(7).alias(n) for n in names])
+    item = spark.createDataFrame([(1, words(rng, 30))], "item_id long, text string")
+    for kept in (source_mix.mix_sources(docs), leaks.drop_leaks(docs, item), language.keep_known_languages(docs), near_duplicates.drop_near_duplicates(docs)):
+        assert kept.columns == docs.columns
+        rows = kept.select(*names).distinct().collect()
+        assert [tuple(r) for r in rows] == [(7,) * len(names)]
+
+
 def digest(found):
     kinds = list(found)
     order = sorted((a, kinds.index(k), b) for k, spans in found.items() for a, b in spans)
