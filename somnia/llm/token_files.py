@@ -34,7 +34,7 @@ _IDS_MAGIC, _TABLE_MAGIC, _FOOTER_MAGIC, _HAS_CHECKSUMS = 0x184D2A50, 0x184D2A5E
 _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("check", "<u4")])
 
 #: Words whose tokens a Python process remembers at once.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def _pack(ids: list[int]) -> bytes:
