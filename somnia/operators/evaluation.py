@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnia.operators.ordered import sequence_context
@@ -152,6 +152,37 @@ def confusion_cells(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     ).drop("_row")
 
 
+def threshold_report(pairs: DataFrame, truth: str = "truth", score: str = "score", steps: int = 20) -> DataFrame:
+    """Quality and bias of ``score > threshold`` as sleep, for the thresholds 1/steps, 2/steps, ... below 1.
+
+    Pairs are counted once by the number of thresholds that their score
+    exceeds; each threshold's counts are sums over that small table.
+    ``is_best`` marks the highest macro F1, among equals the threshold closest
+    to one half, then the lower one.
+    """
+    exceeded = F.size(F.filter(F.array(*[F.lit(i / steps) for i in range(1, steps)]), lambda t: F.col(score) > t))
+    levels = pairs.groupBy(exceeded.alias("exceeded")).agg(F.count_if(F.col(truth) == 1).alias("asleep"), F.count_if(F.col(truth) == 0).alias("awake"))
+    each = levels.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(steps - 1))))
+    over = F.col("exceeded") >= F.col("i")
+    total = lambda on, c: F.sum(F.when(on, F.col(c)).otherwise(0))
+    counts = each.groupBy("i").agg(
+        total(over, "asleep").alias("tp"), total(over, "awake").alias("fp"),
+        total(~over, "asleep").alias("fn"), total(~over, "awake").alias("tn"),
+        F.sum(F.col("asleep") + F.col("awake")).alias("n"),
+    )
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    rank = F.struct("f1_macro", -F.abs(2 * F.col("i") - steps), -F.col("i"))
+    return summary_values(counts).select(
+        (F.col("i") / steps).alias("threshold"),
+        "n",
+        "f1_macro",
+        class_values(tp, fp, fn)["recall"].alias("sensitivity"),
+        "specificity",
+        F.when(tp + fn > 0, 100.0 * (fp - fn) / (tp + fn)).alias("sleep_bias_pct"),
+        (F.col("i") == F.max_by("i", rank).over(Window.partitionBy())).alias("is_best"),  # one row for each threshold
+    )
+
+
 def roc_auc(pairs: DataFrame, key: str, label: str = "y", score: str = "p") -> DataFrame:
     """Exact area under the ROC curve per ``key`` and, with a NULL key, over all pairs (ties count one half).
 

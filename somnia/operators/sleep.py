@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from somnia.functions.time import noon_date, to_micros
+from somnia.functions.time import from_micros, noon_date, to_micros
 from somnia.operators.timeline import EPOCH_SECONDS, LAB_DAY_HOURS, SOURCE_COLUMNS
 
 MINUTES_PER_EPOCH = 0.5
@@ -149,3 +149,48 @@ def wear_time(epochs: DataFrame) -> DataFrame:
         (F.max(off("n")) * MINUTES_PER_EPOCH).alias("longest_nonwear_minutes"),
         (F.sum(off("slept")) * MINUTES_PER_EPOCH).alias("false_sleep_minutes"),
     )
+
+
+def main_sleep_periods(states: DataFrame) -> DataFrame:
+    """Main sleep of each noon-to-noon day: the stretch of epochs in which sleep (``pred`` 1) outnumbers wake (0) by the most.
+
+    Ties go to the stretch that is shortest in time, then to the earliest;
+    epochs without a state count as neither.  Taking each epoch as the end,
+    the best start comes after the lowest balance of sleep and wake so far, so
+    a running minimum over the day's epochs finds it without comparing
+    stretches.  Days without a sleep epoch give no row.
+    """
+    day = ["subject_id", "noon_day"]
+    so_far = Window.partitionBy(*day).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.when(F.col("pred") == 1, 1).otherwise(-1)
+    epochs = states.where(F.col("pred").isNotNull()).select("subject_id", noon_date("epoch_ts").alias("noon_day"), to_micros("epoch_ts").alias("at"), step.alias("step"))
+    counted = epochs.withColumns({"balance": F.sum("step").over(so_far), "row": F.count(F.lit(1)).over(so_far)})
+    start = F.struct((F.col("balance") - F.col("step")).alias("balance"), (-F.col("at")).alias("minus_at"), (F.col("row") - 1).alias("row"))
+    ends = counted.withColumn("start", F.min(start).over(so_far))
+    stretch = F.struct(
+        (F.col("start.balance") - F.col("balance")).alias("minus_surplus"),
+        (F.col("at") + F.col("start.minus_at")).alias("length"),
+        "at",
+        (F.col("row") - F.col("start.row")).alias("n"),
+    )
+    best = ends.groupBy(*day).agg(F.min(stretch).alias("s")).where("s.minus_surplus < 0")
+    return best.select(
+        *day,
+        from_micros(F.col("s.at") - F.col("s.length")).alias("sleep_start"),
+        F.timestamp_add("SECOND", F.lit(EPOCH_SECONDS), from_micros(F.col("s.at"))).alias("sleep_end"),
+        ((F.col("s.n") - F.col("s.minus_surplus")) / 2 * MINUTES_PER_EPOCH).alias("sleep_minutes"),
+        ((F.col("s.n") + F.col("s.minus_surplus")) / 2 * MINUTES_PER_EPOCH).alias("wake_minutes"),
+    )
+
+
+def flag_diary(periods: DataFrame, nights: DataFrame) -> DataFrame:
+    """Add ``has_diary``: whether a diary night of the subject overlaps the sleep period.
+
+    Nights meet only the periods of noon-to-noon days that they touch.
+    """
+    first = noon_date(F.timestamp_add("SECOND", F.lit(-EPOCH_SECONDS), F.col("lights_off")))  # a day's last epoch may end after noon
+    last = noon_date(F.timestamp_add("MICROSECOND", F.lit(-1), F.col("lights_on")))
+    touched = nights.where("lights_off < lights_on").select("subject_id", "lights_off", "lights_on", F.explode(F.sequence(first, last)).alias("noon_day"))
+    overlaps = (F.col("lights_off") < F.col("sleep_end")) & (F.col("lights_on") > F.col("sleep_start"))
+    met = periods.join(touched, ["subject_id", "noon_day"], "left")
+    return met.groupBy(*periods.columns).agg(F.coalesce(F.bool_or(overlaps), F.lit(False)).alias("has_diary"))

@@ -310,3 +310,10 @@ def label_noise_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     # Eleven rows: ranking them in one window is trivial.
     closest = F.row_number().over(Window.orderBy(F.abs(F.col("f1_vs_psg") - NOISE_TARGET_F1), F.col("noise")))
     return levels.select("noise", "f1_vs_psg", "f1_vs_aws", (closest == 1).alias("is_operating_point"))
+
+
+def score_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which score should count as sleep: quality and bias of out-of-fold predictions against lab labels at each threshold."""
+    unseen = current_predictions(inputs.predictions(spark, folder)).where("is_cv").select("subject_id", "epoch_ts", "score")
+    pairs = unseen.join(inputs.psg_labels(spark, folder), ["subject_id", "epoch_ts"])
+    return ev.threshold_report(pairs, truth="psg_sleep")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somnia.operators import epochs as ep
+from somnia.operators import quality
 from somnia.operators import signal as sig
 from somnia.tables import read_table
 
@@ -49,6 +50,11 @@ def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sig.activity_quantiles(_samples(spark, folder))
 
 
+def device_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, missing and shared readings, longest gap and coverage of each device file, to check before conversion."""
+    return quality.device_file_audit(_samples(spark, folder))
+
+
 def pending_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects with raw device files but no converted epochs yet, with their files and readings."""
     done = read_table(spark, folder, "epoch_features").select("subject_id").distinct()
