@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from somnia.llm.tables import read_corpus, running_offsets, whole_text
@@ -44,23 +44,39 @@ def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(docs: DataFrame, column: str) -> Column:
-    """A number that sorts like the column: itself, or the first six bytes of its text."""
-    kind = dict(docs.dtypes)[column].split("(")[0]
-    if kind in {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"}:
-        return F.col(column).cast("double")
-    head = F.substring(F.encode(F.col(column).cast("string"), "UTF-8"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+NUMBERS = {"tinyint", "smallint", "int", "bigint", "float", "double", "decimal"}
+
+
+def _text_cuts(texts: DataFrame, steps: int) -> list[str]:
+    """Values of the column ``value`` at which its sorted rows reach each of ``steps`` equal parts.
+
+    Whole values are counted and sorted, so long common beginnings don't matter.
+    """
+    counts = texts.where("value is not null").groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    in_order = materialize(counts.repartitionByRange("value").sortWithinPartitions("value").withColumn("at", F.monotonically_increasing_id()))
+    total = in_order.agg(F.sum("n")).first()[0] or 0
+    within = F.sum("n").over(Window.partitionBy("part").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = running_offsets(in_order.withColumn("part", F.shiftright("at", 33)), "part", "n").withColumn("upto", F.col("before") + within)
+    part = lambda rows: F.floor(rows * steps / max(total, 1))
+    return [r.value for r in reached.where((part(F.col("upto")) > part(F.col("upto") - F.col("n"))) & (F.col("upto") < total)).select("value").collect()]
 
 
 def _quantised(docs: DataFrame, columns: tuple[str, ...], bits: int) -> list[Column]:
-    """Each column in up to ``2**bits`` steps of equally many rows; missing values are in the first."""
+    """Each column in up to ``2**bits`` steps of equally many rows; missing values are in the first.
+
+    Columns other than numbers are taken in the order of their text form, which for dates and times is their own.
+    """
     steps = 1 << bits
-    numbers = [_number(docs, c) for c in columns]
+    kinds = dict(docs.dtypes)
+    numeric = [c for c in columns if kinds[c].split("(")[0] in NUMBERS]
     shares = [i / steps for i in range(1, steps)]
-    found = docs.select([F.percentile_approx(n, shares, 100 * steps) for n in numbers]).first()
-    reached = lambda number, cuts: sum((F.when(number > cut, 1).otherwise(0) for cut in sorted(set(cuts or []))), F.lit(0))
-    return [reached(n, cuts) for n, cuts in zip(numbers, found, strict=True)]
+    found = docs.select([F.percentile_approx(F.col(c).cast("double"), shares, 100 * steps) for c in numeric]).first() if numeric else []
+    cuts = dict(zip(numeric, found, strict=True))
+    value = {c: F.col(c).cast("double" if c in cuts else "string") for c in columns}
+    for c in columns:
+        if c not in cuts:
+            cuts[c] = _text_cuts(docs.select(value[c].alias("value")), steps)
+    return [sum((F.when(value[c] > cut, 1).otherwise(0) for cut in sorted(set(cuts[c] or []))), F.lit(0)) for c in columns]
 
 
 def along_curve(docs: DataFrame, dimensions: tuple[str, ...], shards: int, bits: int = 5) -> DataFrame:

@@ -23,8 +23,10 @@ from somnia.llm.words import Words, chunks, mix, split_words
 
 #: Labelled documents of each language that the model learns from, at most.
 SAMPLE = 150
-#: Words of a chain; a longer text is several chains.
-CHAIN = 128
+#: Words of a piece; the pieces of a longer text are computed side by side and then linked.
+PIECE = 128
+#: Words of each made-up text that the model learns from.
+LESSON = 2_000
 #: Features are hashed into this many rows of weights.
 ROWS = 1 << 16
 UNKNOWN = "und"
@@ -62,39 +64,73 @@ def _emissions(words: Words, weights: np.ndarray) -> np.ndarray:
     return score + sums[until] - sums[np.r_[0, until[:-1]]] if len(until) else score
 
 
-def _chains(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and length of every run of up to CHAIN words of one document, longest first."""
+def _pieces(doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of up to PIECE words of one text, longest first: start, length, number within the text, and the next piece (-1 after the last)."""
     first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, int)
     length = np.diff(np.r_[first, len(doc)])
-    parts = -(-length // CHAIN)
-    piece = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(first, parts) + piece * CHAIN
-    size = np.minimum(np.repeat(length, parts) - piece * CHAIN, CHAIN)
+    parts = -(-length // PIECE)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    start = np.repeat(first, parts) + number * PIECE
+    size = np.minimum(np.repeat(length, parts) - number * PIECE, PIECE)
     order = np.argsort(-size, kind="stable")
-    return start[order], size[order]
+    place = np.append(np.argsort(order), -1)
+    follows = np.where(number + 1 < np.repeat(parts, parts), np.arange(1, len(start) + 1), -1)
+    return start[order], size[order], number[order], place[follows[order]]
+
+
+def _entries(fit: np.ndarray, step: np.ndarray, start: np.ndarray, size: np.ndarray, number: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before each piece say about its first word, and those behind it about its last.
+
+    A piece acts on both as one matrix, the product of its words' steps.  These
+    are multiplied for all pieces at once; only the pieces of a text, not its
+    words, then follow one another.
+    """
+    k = fit.shape[1]
+    ahead, behind = np.ones((len(start), k)), np.ones((len(start), k))
+    linked = np.flatnonzero((number > 0) | (after >= 0))
+    if not len(linked):
+        return ahead, behind
+    place = np.zeros(len(start), int)
+    place[linked] = np.arange(len(linked))
+    whole = np.where((number[linked] > 0)[:, None, None], step, np.eye(k)) * fit[start[linked]][:, None, :]
+    for t in range(1, int(size[linked[0]])):
+        active = np.searchsorted(-size[linked], -t, side="left")
+        longer = (whole[:active] @ step) * fit[start[linked[:active]] + t][:, None, :]
+        whole[:active] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    in_turn = linked[np.argsort(number[linked], kind="stable")]
+    turns = [now[after[now] >= 0] for now in np.split(in_turn, np.flatnonzero(np.diff(number[in_turn])) + 1)]
+    for now in turns:
+        last = np.einsum("pi,pij->pj", ahead[now], whole[place[now]])
+        ahead[after[now]] = last / last.sum(axis=1, keepdims=True)
+    for now in reversed(turns):
+        to = after[now]
+        first = np.einsum("pij,pj->pi", whole[place[to]], behind[to])
+        behind[now] = first / first.sum(axis=1, keepdims=True)
+    return np.where((number > 0)[:, None], ahead @ step, 1.0), behind
 
 
 def forward_backward(score: np.ndarray, moves: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's language probabilities, and the expected number of moves between languages."""
-    start, size = _chains(doc)
+    """Each word's language probabilities, and the expected number of moves between languages, over whole texts."""
+    start, size, number, after = _pieces(doc)
     fit = np.exp(score - score.max(axis=1, keepdims=True))
     step = np.exp(moves)
+    entry, behind = _entries(fit, step, start, size, number, after)
     ahead, back = np.zeros_like(fit), np.ones_like(fit)
+    back[start + size - 1] = behind
     longest = int(size[0]) if len(size) else 0
-    active = np.searchsorted(-size, -np.arange(longest), side="left")  # chains that have a word at each step
+    active = np.searchsorted(-size, -np.arange(longest), side="left")  # pieces that have a word at each step
     for t in range(longest):
         at = start[: active[t]] + t
-        now = fit[at] * (ahead[at - 1] @ step if t else 1.0)
+        now = fit[at] * (ahead[at - 1] @ step if t else entry)
         ahead[at] = now / now.sum(axis=1, keepdims=True)
     moved = np.zeros_like(moves)
-    for t in range(longest - 1, 0, -1):
-        at = start[: active[t]] + t
-        after = fit[at] * back[at]
-        before = after @ step.T
-        scale = before.sum(axis=1, keepdims=True)
-        back[at - 1] = before / scale
+    for t in range(longest - 1, -1, -1):
+        at = start[: active[t]] + t if t else start[number > 0]
+        to = fit[at] * back[at]
+        before = to @ step.T
+        back[at - 1] = before / before.sum(axis=1, keepdims=True)
         weight = (ahead[at - 1] * before).sum(axis=1, keepdims=True)
-        moved += (ahead[at - 1] / weight).T @ after * step
+        moved += (ahead[at - 1] / weight).T @ to * step
     found = ahead * back
     return found / found.sum(axis=1, keepdims=True), moved
 
@@ -110,14 +146,15 @@ def fit_model(texts: list[str], labels: list[str], passes: int = 20, seed: int =
     rng = np.random.default_rng(seed)
     run = np.cumsum(np.r_[0, (words.doc[1:] != words.doc[:-1]) | (rng.random(max(len(truth) - 1, 0)) < 1 / 20)])[: len(truth)]
     order = np.argsort(rng.random(run[-1] + 1 if len(run) else 0)[run], kind="stable")
-    place, one_text = np.argsort(order), np.zeros(len(order), int)
+    place, lesson = np.argsort(order), np.arange(len(order)) // LESSON
     wanted = np.eye(len(languages))[truth]
-    moves_seen = wanted[order][:-1].T @ wanted[order][1:]
+    inside = np.flatnonzero(lesson[1:] == lesson[:-1])
+    moves_seen = wanted[order[inside]].T @ wanted[order[inside + 1]]
     weights, moves = np.zeros((ROWS, len(languages))), np.zeros((len(languages),) * 2)
     seen = [np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)]
     for _ in range(passes if len(languages) > 1 else 0):
         score = _emissions(words, weights)
-        found, moved = forward_backward(score[order], moves, one_text)
+        found, moved = forward_backward(score[order], moves, lesson)
         miss = wanted - found[place]
         slope = [np.stack([np.bincount(feature, miss[row, k], ROWS) for k in range(len(languages))], axis=1) - 0.1 * weights, moves_seen - moved - 0.1 * moves]
         for value, total, g in zip((weights, moves), seen, slope, strict=True):

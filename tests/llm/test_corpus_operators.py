@@ -1,6 +1,7 @@
 """Corpus operators on small tables, against plain recomputation in Python."""
 
 import hashlib
+import itertools
 import random
 import re
 import zlib
@@ -157,6 +158,28 @@ def test_shards_are_even_and_gapless(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/shards").where("doc_id is not null").select("doc_id").distinct().count() == 9
 
 
+def test_shards_part_texts_and_dates_by_their_whole_values(spark):
+    sites = [f"https://www.example.org/{name}" for name in "abcdefgh"]
+    docs = table(spark, [(i, "text", f"2024-{1 + i // 8 % 8:02}-01", sites[i % 8]) for i in range(128)]).withColumn("day", F.to_date("lang"))
+    placed = curve_shards.along_curve(docs, ("source",), 8).join(docs.select("doc_id", "source", "day"), "doc_id")
+    assert placed.select("shard", "source").distinct().count() == 8
+    assert curve_shards.along_curve(docs, ("day",), 8).join(docs.select("doc_id", "day"), "doc_id").select("shard", "day").distinct().count() == 8
+    both = curve_shards.along_curve(docs, ("source", "day"), 64).groupBy("curve").count().collect()
+    assert [r["count"] for r in both] == [2] * 64
+
+
+def test_rows_follow_the_curve_through_all_shards(spark):
+    rng = random.Random(9)
+    docs = table(spark, [(i, words(rng, 3), rng.choice(["de", "en", None]), f"s{rng.randrange(5)}") for i in range(200)])
+    rows = sorted(curve_shards.along_curve(docs, ("lang", "source"), 7).collect(), key=lambda r: (r.shard, r.slot))
+    assert [(r.curve, r.doc_id) for r in rows] == sorted((r.curve, r.doc_id) for r in rows)
+    values = {r.doc_id: (r.lang, r.source) for r in docs.collect()}
+    level = lambda k: {v: i for i, v in enumerate(sorted({x[k] for x in values.values() if x[k] is not None}))}
+    langs, sources = level(0), level(1)
+    points = np.array([(langs.get(values[r.doc_id][0], 0), sources[values[r.doc_id][1]]) for r in rows])
+    assert [r.curve for r in rows] == curve_shards.hilbert_index(points, 5).tolist()
+
+
 def test_written_shards_hold_every_row(spark, odd, scratch):
     docs = odd.unionByName(table(spark, [(7, "another text", "en", "a"), (None, "no id", "en", "a")]))
     curve_shards.write_shards(docs, f"{scratch}/shards", ("lang", "n_chars"), 4)
@@ -204,6 +227,26 @@ def test_words_of_a_text_that_changes_language(spark):
     assert (names[:switch] == "de").mean() > 0.9 and (names[switch:] == "en").mean() > 0.9
 
 
+@pytest.mark.parametrize("piece", [1, 2, 3, 128])
+def test_word_probabilities_equal_those_of_all_paths(monkeypatch, piece):
+    monkeypatch.setattr(language, "PIECE", piece)
+    rng, sizes = np.random.default_rng(piece), [5, 1, 7, 3]
+    doc, moves = np.repeat(np.arange(len(sizes)), sizes), rng.normal(size=(3, 3))
+    score = 2 * rng.normal(size=(len(doc), 3))
+    found, moved = language.forward_backward(score, moves, doc)
+    expected, expected_moves = np.zeros_like(found), np.zeros_like(moves)
+    for text in range(len(sizes)):
+        at = np.flatnonzero(doc == text)
+        paths = np.array(list(itertools.product(range(3), repeat=len(at))))
+        weight = np.exp(score[at, paths].sum(axis=1) + moves[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weight /= weight.sum()
+        for k in range(3):
+            expected[at, k] = weight @ (paths == k)
+        np.add.at(expected_moves, (paths[:, :-1], paths[:, 1:]), weight[:, None])
+    np.testing.assert_allclose(found, expected, atol=1e-9)
+    np.testing.assert_allclose(moved, expected_moves, atol=1e-9)
+
+
 def test_texts_stay_when_no_language_can_be_learned(spark):
     texts = {1: "a clean text", 2: "ein sauberer Text", 3: "12 34", 4: None, 5: "", 6: "чистый текст"}
     kept = language.keep_known_languages(table(spark, [(i, t, None, "a") for i, t in texts.items()]))
