@@ -264,15 +264,17 @@ def resample_uniform(samples: DataFrame, hz: int = SAMPLE_HZ) -> DataFrame:
     reading comes from a bucketed lead, so files of any length stay parallel.
     """
     period = 1_000_000 // hz
-    # One shuffle by (file, hour) serves both the de-duplication (its keys
-    # include the hour) and the bucketed lead that follows.
-    readings = (
-        samples.select("subject_id", "file_name", "time", "x", "y", "z", "temperature", hour_bucket("time").alias("_hb"))
-        .repartition("file_name", "_hb")
-        .dropDuplicates(["file_name", "_hb", "time"])
-    )
-    nxt = {c: f"next_{c}" for c in ("time", "x", "y", "z", "temperature")}
-    seq = sequence_context(readings, ["subject_id", "file_name"], ["time"], "_hb", following=nxt)
+    values = ["time", "x", "y", "z", "temperature"]
+    readings = samples.select("subject_id", "file_name", *values, hour_bucket("time").alias("_hb"))
+    # One shuffle by (file, hour) serves the de-duplication and the next reading within the hour.
+    # That of an hour's last reading comes from each hour's first, found before any shuffle.
+    file_hour = ["subject_id", "file_name", "_hb"]
+    firsts = readings.groupBy(*file_hour).agg(F.min(F.struct(*values)).alias("_first"))
+    later = firsts.select(*file_hour, F.lead("_first").over(Window.partitionBy("subject_id", "file_name").orderBy("_hb")).alias("_later"))
+    in_hour = Window.partitionBy(*file_hour).orderBy("time")
+    once = readings.repartition("file_name", "_hb").dropDuplicates([*file_hour, "time"]).withColumn("_next", F.lead(F.struct(*values)).over(in_hour))
+    following = F.coalesce("_next", "_later")
+    seq = once.join(bounded_broadcast(later), file_hour).withColumns({f"next_{c}": following[c] for c in values}).drop("_next", "_later")
     t = to_micros("time")
     tn = to_micros("next_time")
     first_tick = F.ceil(t / period) * period

@@ -11,6 +11,7 @@ from somnia.functions.time import floor_seconds
 from somnia.operators.epochs import ARRAY_COLUMNS, distinct_epochs
 from somnia.operators.evaluation import hash_bucket
 from somnia.operators.ordered import day_bucket, sequence_context
+from somnia.session import materialize
 
 WINDOW_SIZE = 21
 BLOCK_ROWS = 4096
@@ -22,14 +23,15 @@ def labelled_epochs(epochs: DataFrame, labels: DataFrame) -> DataFrame:
     """Epochs (repeats once) with the lab label of their floored time and a labelled/unlabelled split.
 
     Positions number each subject's epochs per split in time order from 0.
+    They are worked out on the epochs' times alone, which are kept; the arrays
+    join them by the key that repeats are dropped by, so they are shuffled once.
     """
-    e = distinct_epochs(epochs).withColumn("epoch_floor", floor_seconds("epoch_ts", 30))
+    times = epochs.select("subject_id", "epoch_ts").distinct().withColumn("epoch_floor", floor_seconds("epoch_ts", 30))
     lab = labels.select("subject_id", F.col("epoch_ts").alias("epoch_floor"), F.col("psg_sleep").cast("float").alias("label"))
-    j = e.join(lab, ["subject_id", "epoch_floor"], "left").withColumn(
-        "split", F.when(F.col("label").isNotNull(), F.lit(LABELLED)).otherwise(F.lit(UNLABELLED))
-    )
-    j = j.withColumn("_day", day_bucket("epoch_ts"))
-    return sequence_context(j, ["subject_id", "split"], ["epoch_ts"], "_day", position="epoch_pos").drop("_day")
+    split = F.when(F.col("label").isNotNull(), F.lit(LABELLED)).otherwise(F.lit(UNLABELLED))
+    j = materialize(times.join(lab, ["subject_id", "epoch_floor"], "left").withColumn("split", split).withColumn("_day", day_bucket("epoch_ts")))
+    numbered = sequence_context(j, ["subject_id", "split"], ["epoch_ts"], "_day", position="epoch_pos").drop("_day")
+    return distinct_epochs(epochs).join(numbered, ["subject_id", "epoch_ts"])
 
 
 def context_windows(

@@ -72,7 +72,8 @@ def _batch_writer(table_dir: str):
         parts = activity_partials(batch)
         parts.write.mode("overwrite").partitionBy("subject_id", "day").parquet(f"{partial_dir}/batch_id={batch_id}")
         touched = spark.read.parquet(f"{partial_dir}/batch_id={batch_id}").select("subject_id", "day").distinct()
-        history = spark.read.parquet(partial_dir).join(touched, ["subject_id", "day"], "left_semi")
+        days = [r["day"] for r in touched.select("day").distinct().collect()]  # so that only their folders are read
+        history = spark.read.parquet(partial_dir).where(F.col("day").isin(days)).join(touched, ["subject_id", "day"], "left_semi")
         merged = merge_partials(history).withColumn("day", F.to_date("epoch_ts"))
         (
             merged.write.mode("overwrite")
