@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from somnia.functions.time import MICROS_PER_SECOND, to_micros
-from somnia.operators.ordered import hour_bucket
+from somnia.operators.ordered import reading_bucket, spread
 
 READINGS_PER_SECOND = 100
 
@@ -32,18 +32,17 @@ def device_file_audit(samples: DataFrame) -> DataFrame:
     """Repeated, missing and shared readings, longest gap and coverage of each raw device file.
 
     Rows of a file with the same time are one reading.  Readings are shuffled
-    once, by subject and clock hour, where repeats, readings shared with the
-    subject's other files and gaps all show; the hours of a file are then
+    once, by subject and ten minutes, where repeats, readings shared with the
+    subject's other files and gaps all show; these parts of a file are then
     joined up from one row each.
     """
     missing = F.isnan("x") | F.isnan("y") | F.isnan("z")
-    rows = samples.select("subject_id", hour_bucket("time").alias("hour"), "file_name", "time", missing.alias("missing"))
-    spread = rows.repartition("subject_id", "hour")
-    readings = spread.groupBy("subject_id", "hour", "time", "file_name").agg(F.count(F.lit(1)).alias("n"), F.bool_or("missing").alias("missing"))
-    files = F.count(F.lit(1)).over(Window.partitionBy("subject_id", "hour", "time"))
+    rows = samples.select("subject_id", reading_bucket("time").alias("part"), "file_name", "time", missing.alias("missing"))
+    readings = spread(rows, "subject_id", "part").groupBy("subject_id", "part", "time", "file_name").agg(F.count(F.lit(1)).alias("n"), F.bool_or("missing").alias("missing"))
+    files = F.count(F.lit(1)).over(Window.partitionBy("subject_id", "part", "time"))
     at = to_micros("time")
-    gap = at - F.lag(at).over(Window.partitionBy("subject_id", "hour", "file_name").orderBy("time"))
-    hours = readings.withColumns({"files": files, "gap": gap}).groupBy("subject_id", "file_name", "hour").agg(
+    gap = at - F.lag(at).over(Window.partitionBy("subject_id", "part", "file_name").orderBy("time"))
+    parts = readings.withColumns({"files": files, "gap": gap}).groupBy("subject_id", "file_name", "part").agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_readings"),
         F.count_if("missing").alias("n_missing"),
@@ -52,8 +51,8 @@ def device_file_audit(samples: DataFrame) -> DataFrame:
         F.max("time").alias("last_time"),
         F.max("gap").alias("gap"),
     )
-    before = F.lag("last_time").over(Window.partitionBy("subject_id", "file_name").orderBy("hour"))
-    joined = hours.withColumn("gap", F.greatest("gap", to_micros("first_time") - to_micros(before)))
+    before = F.lag("last_time").over(Window.partitionBy("subject_id", "file_name").orderBy("part"))
+    joined = parts.withColumn("gap", F.greatest("gap", to_micros("first_time") - to_micros(before)))
     totals = joined.groupBy("subject_id", "file_name").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_readings").alias("n_readings"),
