@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds, from_micros, to_micros
 from somnia.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
-from somnia.operators.ordered import hour_bucket
+from somnia.operators.ordered import hour_bucket, reading_bucket, spread
 from somnia.session import materialize
 
 SAMPLE_HZ = 100
@@ -265,16 +265,16 @@ def resample_uniform(samples: DataFrame, hz: int = SAMPLE_HZ) -> DataFrame:
     """
     period = 1_000_000 // hz
     values = ["time", "x", "y", "z", "temperature"]
-    readings = samples.select("subject_id", "file_name", *values, hour_bucket("time").alias("_hb"))
-    # One shuffle by (file, hour) serves the de-duplication and the next reading within the hour.
-    # That of an hour's last reading comes from each hour's first, found before any shuffle.
-    file_hour = ["subject_id", "file_name", "_hb"]
-    firsts = readings.groupBy(*file_hour).agg(F.min(F.struct(*values)).alias("_first"))
-    later = firsts.select(*file_hour, F.lead("_first").over(Window.partitionBy("subject_id", "file_name").orderBy("_hb")).alias("_later"))
-    in_hour = Window.partitionBy(*file_hour).orderBy("time")
-    once = readings.repartition("file_name", "_hb").dropDuplicates([*file_hour, "time"]).withColumn("_next", F.lead(F.struct(*values)).over(in_hour))
+    readings = samples.select("subject_id", "file_name", *values, reading_bucket("time").alias("_hb"))
+    # One shuffle by file and ten minutes serves the de-duplication and the next reading within such a part.
+    # That of a part's last reading comes from each part's first, found before any shuffle.
+    part = ["subject_id", "file_name", "_hb"]
+    firsts = readings.groupBy(*part).agg(*[F.min_by(c, "time").alias(c) for c in values])
+    later = firsts.select(*part, F.lead(F.struct(*values)).over(Window.partitionBy("subject_id", "file_name").orderBy("_hb")).alias("_later"))
+    in_part = Window.partitionBy(*part).orderBy("time")
+    once = spread(readings, "file_name", "_hb").dropDuplicates([*part, "time"]).withColumn("_next", F.lead(F.struct(*values)).over(in_part))
     following = F.coalesce("_next", "_later")
-    seq = once.join(bounded_broadcast(later), file_hour).withColumns({f"next_{c}": following[c] for c in values}).drop("_next", "_later")
+    seq = once.join(bounded_broadcast(later), part).withColumns({f"next_{c}": following[c] for c in values}).drop("_next", "_later")
     t = to_micros("time")
     tn = to_micros("next_time")
     first_tick = F.ceil(t / period) * period

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from somnia.operators import ordered, quality
+from somnia.operators import signal as sig
 
 START = dt.datetime(2022, 3, 1, 12)
 
@@ -26,3 +27,7 @@ def dealt(df):
 
 def test_file_audit(readings):
     assert dealt(quality.device_file_audit(readings)) == [60]
+
+
+def test_resampling(readings):
+    assert dealt(sig.resample_uniform(readings, hz=1)) == [60]
