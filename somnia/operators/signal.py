@@ -24,15 +24,15 @@ def nan_to_null(c: str) -> Column:
 
 
 def bucket_offsets(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
-    """Where each clock hour of a subject begins in row-count epoching: (subject_id, _hb, _s_off, _files).
+    """Where each ten minutes of a subject begin in row-count epoching: (subject_id, _hb, _s_off, _files).
 
-    Built from one count per (subject, file, clock hour), a table far smaller
+    Built from one count per (subject, file, ten minutes), a table far smaller
     than the readings.  ``_s_off`` is the number of the subject's kept readings
-    in earlier hours.  ``_files`` maps each file with readings in the hour to
-    its readings in earlier hours (``before``) and the number it keeps in all
+    in earlier parts.  ``_files`` maps each file with readings in the part to
+    its readings in earlier parts (``before``) and the number it keeps in all
     (``keep``): its first ``rows - rows mod rows_per_epoch`` readings by time.
     """
-    fh = samples.groupBy("subject_id", "file_name", hour_bucket("time").alias("_hb")).agg(
+    fh = samples.groupBy("subject_id", "file_name", reading_bucket("time").alias("_hb")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     by_file = Window.partitionBy("subject_id", "file_name")
@@ -58,18 +58,20 @@ def assign_epochs(
     ``epoch_id = position div n``.  Adds ``epoch_id`` and ``slot`` (position
     inside the epoch).
 
-    The readings are shuffled once, by (subject, clock hour): positions
-    within a file-hour and within a subject-hour are window row numbers in
-    that partitioning, and what earlier hours hold comes from the small table
-    of :func:`bucket_offsets`.  It has the same keys, so the readings stay
-    where they are whether it is broadcast (up to ``broadcast_rows``) or
-    shuffled to them.  No task ever orders a whole file or subject.
+    The readings are shuffled once, by subject and ten minutes, to as many
+    tasks as their number needs: positions within such a part of a file or
+    subject are window row numbers in that partitioning, and what earlier
+    parts hold comes from the small table of :func:`bucket_offsets`.  It has
+    the same keys, so the readings stay where they are whether it is broadcast
+    (up to ``broadcast_rows``) or shuffled to them.  No task ever orders a
+    whole file or subject.
     """
     offsets = bounded_broadcast(bucket_offsets(samples, rows_per_epoch), broadcast_rows)
-    s = samples.withColumn("_hb", hour_bucket("time")).repartition("subject_id", "_hb").join(offsets, ["subject_id", "_hb"])
+    s = spread(samples.withColumn("_hb", reading_bucket("time")), "subject_id", "_hb").join(offsets, ["subject_id", "_hb"])
+    s = s.withColumn("_file", F.col("_files")[F.col("file_name")]).drop("_files")
     in_file = Window.partitionBy("subject_id", "_hb", "file_name").orderBy("time")
-    s = s.withColumn("_frn", F.row_number().over(in_file)).withColumn("_file", F.col("_files")[F.col("file_name")])
-    kept = s.where(F.col("_file.before") + F.col("_frn") <= F.col("_file.keep")).drop("_files", "_file")
+    s = s.withColumn("_frn", F.row_number().over(in_file))
+    kept = s.where(F.col("_file.before") + F.col("_frn") <= F.col("_file.keep")).drop("_file")
     in_subject = Window.partitionBy("subject_id", "_hb").orderBy("time", "file_name")
     pos = F.col("_s_off") + F.row_number().over(in_subject) - 1
     return kept.withColumn("_pos", pos).withColumns(

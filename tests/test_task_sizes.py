@@ -29,5 +29,13 @@ def test_file_audit(readings):
     assert dealt(quality.device_file_audit(readings)) == [60]
 
 
+@pytest.mark.parametrize("job", [sig.convert_to_epochs, sig.assign_epochs])
+def test_epoching(readings, monkeypatch, job):
+    seen = []
+    monkeypatch.setattr(sig, "spread", lambda df, *keys: seen.append(ordered.spread(df, *keys)) or seen[-1])
+    job(readings, 3)
+    assert [s.rdd.getNumPartitions() for s in seen] == [60]
+
+
 def test_resampling(readings):
     assert dealt(sig.resample_uniform(readings, hz=1)) == [60]
