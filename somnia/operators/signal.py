@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from somnia.functions.time import floor_seconds, from_micros, to_micros
 from somnia.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
-from somnia.operators.ordered import hour_bucket, reading_bucket, spread
+from somnia.operators.ordered import reading_bucket, spread, tasks_for
 from somnia.session import materialize
 
 SAMPLE_HZ = 100
@@ -144,22 +144,22 @@ def _combined_stats(parts: DataFrame) -> DataFrame:
 def kept_reading_stats(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH) -> DataFrame:
     """Each subject's mean and deviation of every channel over the readings that epoching keeps.
 
-    One aggregate by file and clock hour covers all hours that are kept as a
-    whole.  Only the hour in which a file's last epoch ends is read again, to
+    One aggregate by file and ten minutes covers all parts that are kept as a
+    whole.  Only the part in which a file's last epoch ends is read again, to
     leave out the readings after it, so no reading is shuffled for the rest.
     """
-    hours = ["subject_id", "file_name", "_hb"]
-    readings = samples.select("subject_id", "file_name", "time", hour_bucket("time").alias("_hb"), *[nan_to_null(c).alias(c) for c in CHANNELS])
+    part = ["subject_id", "file_name", "_hb"]
+    readings = samples.select("subject_id", "file_name", "time", reading_bucket("time").alias("_hb"), *[nan_to_null(c).alias(c) for c in CHANNELS])
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in CHANNELS:
         aggs += [F.count(c).alias(f"_n_{c}"), F.avg(c).alias(f"_a_{c}"), F.var_pop(c).alias(f"_v_{c}"), F.min(c).alias(f"_l_{c}"), F.max(c).alias(f"_h_{c}")]
     by_file = Window.partitionBy("subject_id", "file_name")
     rows = F.sum("_n").over(by_file)
     room = rows - F.pmod(rows, F.lit(rows_per_epoch)) - (F.sum("_n").over(by_file.orderBy("_hb")) - F.col("_n"))
-    parts = materialize(readings.groupBy(*hours).agg(*aggs).withColumn("_room", room))
-    last = bounded_broadcast(parts.where("_room > 0 and _room < _n").select(*hours, "_room"))
-    place = F.row_number().over(Window.partitionBy(*hours).orderBy("time"))
-    ends = readings.join(last, hours).withColumn("_place", place).where("_place <= _room").groupBy(*hours).agg(*aggs)
+    parts = materialize(readings.groupBy(*part).agg(*aggs).withColumn("_room", room))
+    last = bounded_broadcast(parts.where("_room > 0 and _room < _n").select(*part, "_room"))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("time"))
+    ends = readings.join(last, part).repartition(tasks_for(samples), *part).withColumn("_place", place).where("_place <= _room").groupBy(*part).agg(*aggs)
     return _combined_stats(parts.where("_room >= _n").drop("_room").unionByName(ends))
 
 
