@@ -228,7 +228,7 @@ def full_rate_epochs(samples: DataFrame, rows_per_epoch: int = ROWS_PER_EPOCH, d
     the result into any pooling.
     """
     columns = ["subject_id", "file_name", "time", *[nan_to_null(c).alias(c) for c in CHANNELS]]
-    e = assign_epochs(samples.select(*columns), rows_per_epoch)
+    e = assign_epochs(samples.select(*columns), rows_per_epoch).repartition(tasks_for(samples), "subject_id", "epoch_id")
     readings = F.array_sort(F.collect_list(F.struct("slot", *CHANNELS))).alias("r")
     epochs = e.groupBy("subject_id", "epoch_id").agg(floor_seconds(F.min("time"), EPOCH_SECONDS).alias("epoch_ts"), readings)
     stats = bounded_broadcast(kept_reading_stats(samples, rows_per_epoch))

@@ -37,5 +37,9 @@ def test_epoching(readings, monkeypatch, job):
     assert [s.rdd.getNumPartitions() for s in seen] == [60]
 
 
+def test_full_rate_epochs(readings):
+    assert dealt(sig.full_rate_epochs(readings, 3)) == [60, 60]
+
+
 def test_resampling(readings):
     assert dealt(sig.resample_uniform(readings, hz=1)) == [60]
