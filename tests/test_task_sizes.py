@@ -29,7 +29,7 @@ def test_file_audit(readings):
     assert dealt(quality.device_file_audit(readings)) == [60]
 
 
-@pytest.mark.parametrize("job", [sig.convert_to_epochs, sig.mean_pooled_epochs, sig.assign_epochs])
+@pytest.mark.parametrize("job", [sig.convert_to_epochs, sig.mean_pooled_epochs, sig.epoch_assignment_summary, sig.assign_epochs])
 def test_epoching(readings, monkeypatch, job):
     seen = []
     monkeypatch.setattr(sig, "spread", lambda df, *keys: seen.append(ordered.spread(df, *keys)) or seen[-1])
