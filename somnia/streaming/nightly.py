@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somnia.operators.ordered import spread_if_large
 from somnia.operators.sleep import sleep_summary, stack_sources
 from somnia.operators.timeline import exclude_lab_day, participation_grid, tag_nights
 from somnia.sources.predictions import current_predictions
@@ -37,6 +38,7 @@ def _batch_writer(participation: DataFrame, nights: DataFrame, table_dir: str):
         batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
         touched = spark.read.parquet(f"{store}/batch_id={batch_id}").select("subject_id").distinct()
         preds = spark.read.parquet(store).drop("batch_id").join(touched, "subject_id", "left_semi")
+        preds = spread_if_large(preds, preds.count(), "subject_id", "epoch_ts")
         grid = participation_grid(participation.join(touched, "subject_id", "left_semi"))
         out = model_nightly_metrics(grid, nights.join(touched, "subject_id", "left_semi"), preds)
         (

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from somnia.operators import ordered, quality
+from somnia.operators import ordered, quality, timeline
 from somnia.operators import signal as sig
 
 START = dt.datetime(2022, 3, 1, 12)
@@ -43,3 +43,8 @@ def test_full_rate_epochs(readings):
 
 def test_resampling(readings):
     assert dealt(sig.resample_uniform(readings, hz=1)) == [60]
+
+
+def test_enrolment_grid(readings, spark):
+    period = spark.createDataFrame([("S", START, START + dt.timedelta(hours=5))], "subject_id string, start_timestamp timestamp_ntz, end_timestamp timestamp_ntz")
+    assert dealt(timeline.participation_grid(period)) == [61]
