@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from somnia.operators import ordered, quality, timeline
 from somnia.operators import signal as sig
-from somnia.plans import search
+from somnia.plans import runs, search
 
 START = dt.datetime(2022, 3, 1, 12)
 
@@ -62,6 +62,13 @@ def test_epochs_of_a_window_search(recording, spark):
     assert [s.rdd.getNumPartitions() for s in seen] == [30]
 
 
+def test_conversion_in_groups(recording, spark, scratch):
+    samples, seen = recording
+    groups = [[r["n_epochs"] for r in g.collect()] for g in runs.convert_in_groups(spark, samples, f"{scratch}/epochs", f"{scratch}/finished")]
+    assert groups == [[1]]
+    assert [s.rdd.getNumPartitions() for s in seen] == [30]
+
+
 def test_resampling(readings):
     assert dealt(sig.resample_uniform(readings, hz=1)) == [60]
 
